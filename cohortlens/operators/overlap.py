@@ -31,14 +31,23 @@ LABEL_PAIRS = T.StructType([
 
 
 def labelled_values(tables: dict[str, DataFrame], columns: dict[str, list[str]]) -> DataFrame:
-    """(table, column, value) for every listed column, values as text, missing dropped."""
+    """(table, column, value) for every listed column, values as text, missing dropped.
+
+    Each table is scanned once: its listed columns become narrow records.
+    """
     parts = []
     for table, cols in columns.items():
+        if not cols:
+            continue
         df = tables[table]
         types = {f.name: f.dataType for f in df.schema.fields}
-        for c in cols:
-            v = value_text(F.col(f"`{c}`"), types[c])
-            parts.append(df.select(F.lit(table).alias("table"), F.lit(c).alias("column"), v.alias("value")))
+        parts.append(df.select(
+            F.lit(table).alias("table"),
+            F.inline(F.array(*[
+                F.struct(F.lit(c).alias("column"), value_text(F.col(f"`{c}`"), types[c]).alias("value"))
+                for c in cols
+            ])),
+        ))
     values = reduce(DataFrame.unionByName, parts)
     return values.where(F.col("value").isNotNull())
 
