@@ -111,7 +111,20 @@ def categorical_profile(values: DataFrame, full_max_unique: int = 100, top_n: in
     filter on ``row_number`` lets Spark apply the limit per task before the
     shuffle, so a near-unique column never sorts in one task.
     """
-    freq = values.groupBy("table", "column", "value", "missing").agg(F.count(F.lit(1)).alias("count"))
+    return categorical_profile_of(categorical_frequencies(values), full_max_unique, top_n)
+
+
+def categorical_frequencies(values: DataFrame) -> DataFrame:
+    """(table, column, value, missing, count) of long categorical values; combined map-side."""
+    return values.groupBy("table", "column", "value", "missing").agg(F.count(F.lit(1)).alias("count"))
+
+
+def categorical_profile_of(freq: DataFrame, full_max_unique: int = 100, top_n: int = 30) -> DataFrame:
+    """:func:`categorical_profile` from a frequency table.
+
+    The frequency table is read by three branches (listing, top-n, tail);
+    a caller that keeps it (persisted) computes it once.
+    """
     stats = freq.groupBy("table", "column").agg(
         F.count_if(~F.col("missing")).alias("column_unique_n"), F.sum("count").alias("__rows")
     ).where(F.col("column_unique_n") > 0)

@@ -63,6 +63,7 @@ class ExtractSet:
         self.folder = folder
         self._views: dict[str, DataFrame] = {}
         self._persisted: list[DataFrame] = []
+        self._keep_views = False
 
     @classmethod
     def from_folder(
@@ -198,7 +199,7 @@ class ExtractSet:
         return V.drop_blank_rows(self.tables[table])
 
     def view(self, table: str) -> DataFrame:
-        """Analysis view of a table according to its family."""
+        """Analysis view of a table according to its family (kept once views are kept)."""
         if table in self._views:
             return self._views[table]
         df = self.tables[table]
@@ -215,16 +216,45 @@ class ExtractSet:
             view = V.pathway_view(df)
         else:
             view = V.generic_view(df)
+        if self._keep_views:
+            view = view.persist(StorageLevel.MEMORY_AND_DISK)
+            self._views[table] = view
+            self._persisted.append(view)
         return view
 
-    def persist_views(self) -> None:
-        """Keep every analysis view (memory, then disk) for a run that reads them repeatedly."""
+    def keep_views(self) -> bool:
+        """Keep each analysis view (memory, then disk) from the first job that reads it.
+
+        Every section reads the views, so work that builds many sections
+        computes each view once.  Returns False when views were already
+        kept, so only the caller that started keeping them releases them.
+        """
+        if self._keep_views:
+            return False
+        self._keep_views = True
+        return True
+
+    def persist_views(self) -> bool:
+        """Keep every analysis view now (lazily materialised); see :meth:`keep_views`."""
+        started = self.keep_views()
         for t in self.tables:
-            v = self.view(t).persist(StorageLevel.MEMORY_AND_DISK)
-            self._views[t] = v
-            self._persisted.append(v)
+            self.view(t)
+        return started
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Keep an intermediate that several branches of a plan read, while views are kept.
+
+        Spark matches cached data by plan, so a later job building the same
+        intermediate reads the kept copy.  Released with the views.
+        """
+        if not self._keep_views:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
 
     def release(self) -> None:
+        self._keep_views = False
         for v in self._persisted:
             v.unpersist()
         self._persisted.clear()

@@ -50,15 +50,22 @@ def _stamp(spark: SparkSession, paths: dict[str, str]) -> tuple:
 
 
 def profiler(spark: SparkSession, folder: str, tables=STANDARD_EXTRACTS, settings: ProfileSettings = ProfileSettings()) -> Profiler:
-    """Profiler over a folder's extracts, reusing discovery of an unchanged snapshot."""
+    """Profiler over a folder's extracts, reusing discovery of an unchanged snapshot.
+
+    The analysis views of the snapshot are kept (memory, then disk) while it
+    is the current one and released when another snapshot replaces it.
+    """
     files = find_extract_files(spark, folder, tables=tables)
     key = (id(spark), folder, tuple(tables) if tables else None, settings, _stamp(spark, files.paths))
     hit = _CACHE.get(key)
     if hit is None:
         frames = {name: read_extract(spark, path) for name, path in files.paths.items()}
         hit = Profiler(ExtractSet(spark, frames, settings, folder))
+        for old in _CACHE.values():
+            old.x.release()
         _CACHE.clear()
         _CACHE[key] = hit
+        hit.x.keep_views()
     return hit
 
 

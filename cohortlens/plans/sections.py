@@ -373,8 +373,8 @@ class Profiler:
     def categorical(self) -> DataFrame:
         parts = [M.categorical_values(t, self.x.view(t), cols) for t in self.tables if (cols := self.categorical_columns(t))]
         vals = _union(parts)
-        out = None if vals is None else M.categorical_profile(
-            vals, self.settings.categorical_full_max_unique, self.settings.top_n
+        out = None if vals is None else M.categorical_profile_of(
+            self.x.keep(M.categorical_frequencies(vals)), self.settings.categorical_full_max_unique, self.settings.top_n
         )
         return conform(out, "categorical", self.spark)
 
