@@ -1,9 +1,8 @@
 """Column catalog: one aggregate pass per table describing every column.
 
-``column_statistics`` runs a single wide aggregate per table (row count, and
-per column the non-missing count, the exact distinct count and, for
-date-like columns, parse counts and the parsed span) and unpivots the
-one-row result into one row per column.  Identifier scores, identifier
+``column_statistics`` runs one value-frequency aggregate per table and reads
+off it, per column, the row count, the non-missing count, the exact distinct
+count and, for date-like columns, parse counts and the parsed span.  Identifier scores, identifier
 candidates, date candidates, date profiles and the schema profile are all
 projections of that table, so the raw data is scanned once for all of them.
 """
@@ -68,69 +67,70 @@ def _distinct_text(c: Column, dt: T.DataType) -> Column:
 def table_column_statistics(table: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df`` with counts, distinct counts and date parse counts.
 
-    Two aggregates over one scan each:
-
-    * a value-frequency pass: every non-missing cell becomes a narrow
-      ``(position, value)`` row, combined map-side, giving non-missing and
-      exact distinct counts per column;
-    * a plain one-row aggregate with the row count and, for date-like
-      columns, parsed counts, ISO-looking counts and the parsed span.
+    One value-frequency aggregate over one scan: every cell becomes a
+    narrow ``(position, value)`` row (missing cells included, as a null
+    value), combined map-side into ``(position, value, weight)``.  A second
+    aggregate per position then reads everything off the frequency table:
+    rows (all weights), non-missing and distinct counts (non-null values)
+    and, for date-like columns, parsed and ISO-looking counts and the
+    parsed span.  Dates are parsed once per distinct value, not per row.
     """
     fields = df.schema.fields
     cells = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), _distinct_text(F.col(f"`{f.name}`"), f.dataType).alias("value"))
-        for i, f in enumerate(fields) if not is_nested(f.dataType)
-    ]))).where(F.col("value").isNotNull())
+        F.struct(
+            F.lit(i).alias("position"),
+            (F.when(F.col(f"`{f.name}`").isNotNull(), F.lit(""))
+             if is_nested(f.dataType) else _distinct_text(F.col(f"`{f.name}`"), f.dataType)).alias("value"),
+        )
+        for i, f in enumerate(fields)
+    ])))
     per_value = cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("w"))
-    distinct = per_value.groupBy("position").agg(
-        F.sum("w").cast("bigint").alias("non_missing_n"), F.count(F.lit(1)).cast("bigint").alias("unique_n")
+
+    text_dates = [i for i, f in enumerate(fields) if date_tested(f.name, f.dataType) and not is_temporal(f.dataType)]
+    native_dates = [i for i, f in enumerate(fields) if is_temporal(f.dataType)]
+    pos, value, w = F.col("position"), F.col("value"), F.col("w")
+    none = F.lit(None).cast(T.TimestampNTZType())
+    parsed = none
+    iso = F.lit(False)
+    if text_dates or native_dates:
+        # Temporal values were written as text above; the cast back gives the same instant.
+        parsed = F.when(pos.isin(text_dates), D.parse_text_date(value)).when(
+            pos.isin(native_dates), value.try_cast(T.TimestampNTZType())
+        ).otherwise(none)
+        iso = F.when(pos.isin(text_dates), D.iso_prefix(value)).when(
+            pos.isin(native_dates), value.isNotNull()
+        ).otherwise(F.lit(False))
+    flagged = per_value.select(pos, value, w, parsed.alias("t"), iso.alias("iso"))
+    per_column = flagged.groupBy("position").agg(
+        F.sum(w).cast("bigint").alias("rows"),
+        F.sum(F.when(value.isNotNull(), w)).cast("bigint").alias("non_missing_n"),
+        F.count(value).cast("bigint").alias("unique_n"),
+        F.sum(F.when(F.col("t").isNotNull(), w)).cast("bigint").alias("parsed_n"),
+        F.sum(F.when(F.col("iso"), w)).cast("bigint").alias("iso_n"),
+        F.min("t").alias("min_instant"),
+        F.max("t").alias("max_instant"),
     )
 
-    proj: list[Column] = [F.lit(1).alias("one")]
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    specs = []
-    for i, field in enumerate(fields):
-        c = F.col(f"`{field.name}`")
-        dt = field.dataType
-        tested = date_tested(field.name, dt)
-        if is_nested(dt):
-            proj.append(c.isNotNull().alias(f"c{i}"))
-            aggs.append(F.count_if(F.col(f"c{i}")).alias(f"nn{i}"))
-        if tested:
-            proj.append(D.as_instant(c, dt).alias(f"t{i}"))
-            if is_temporal(dt):
-                aggs.append(F.count(f"t{i}").alias(f"iso{i}"))
-            else:
-                proj.append(D.iso_prefix(c).alias(f"i{i}"))
-                aggs.append(F.count_if(F.col(f"i{i}")).alias(f"iso{i}"))
-            aggs.append(F.count(f"t{i}").alias(f"pn{i}"))
-            aggs.append(F.min(f"t{i}").alias(f"mn{i}"))
-            aggs.append(F.max(f"t{i}").alias(f"mx{i}"))
-        specs.append((i, field, tested))
-    one = df.select(*proj).agg(*aggs)
-    structs = []
-    for i, field, tested in specs:
-        structs.append(F.struct(
-            F.lit(table).alias("table"),
-            F.lit(i).alias("position"),
-            F.lit(field.name).alias("column"),
-            F.lit(field.dataType.simpleString()).alias("dtype"),
-            F.lit(column_kind(field.dataType)).alias("kind"),
-            F.col("rows").cast("bigint").alias("rows"),
-            (F.col(f"nn{i}") if is_nested(field.dataType) else F.lit(None)).cast("bigint").alias("nested_nn"),
-            F.lit(tested).alias("date_tested"),
-            (F.col(f"pn{i}") if tested else F.lit(None)).cast("bigint").alias("parsed_n"),
-            (F.col(f"iso{i}") if tested else F.lit(None)).cast("bigint").alias("iso_n"),
-            (F.col(f"mn{i}") if tested else F.lit(None)).cast("timestamp_ntz").alias("min_instant"),
-            (F.col(f"mx{i}") if tested else F.lit(None)).cast("timestamp_ntz").alias("max_instant"),
-        ))
-    per_column = one.select(F.inline(F.array(*structs)))
-    joined = per_column.join(F.broadcast(distinct), "position", "left")
-    return joined.select(
-        "table", "position", "column", "dtype", "kind", "rows",
-        F.coalesce("non_missing_n", "nested_nn", F.lit(0)).cast("bigint").alias("non_missing_n"),
-        F.when(F.col("kind") == "nested", F.lit(None)).otherwise(F.coalesce("unique_n", F.lit(0))).cast("bigint").alias("unique_n"),
-        "date_tested", "parsed_n", "iso_n", "min_instant", "max_instant",
+    def by_position(values):
+        return F.element_at(F.array(*[F.lit(v) for v in values]), pos + 1)
+
+    tested = [date_tested(f.name, f.dataType) for f in fields]
+    nested = [is_nested(f.dataType) for f in fields]
+    is_tested = by_position(tested)
+    return per_column.select(
+        F.lit(table).alias("table"),
+        pos.cast("int").alias("position"),
+        by_position([f.name for f in fields]).alias("column"),
+        by_position([f.dataType.simpleString() for f in fields]).alias("dtype"),
+        by_position([column_kind(f.dataType) for f in fields]).alias("kind"),
+        F.col("rows"),
+        F.coalesce("non_missing_n", F.lit(0)).cast("bigint").alias("non_missing_n"),
+        F.when(by_position(nested), F.lit(None)).otherwise(F.col("unique_n")).cast("bigint").alias("unique_n"),
+        is_tested.alias("date_tested"),
+        F.when(is_tested, F.coalesce("parsed_n", F.lit(0))).cast("bigint").alias("parsed_n"),
+        F.when(is_tested, F.coalesce("iso_n", F.lit(0))).cast("bigint").alias("iso_n"),
+        F.when(is_tested, F.col("min_instant")).cast("timestamp_ntz").alias("min_instant"),
+        F.when(is_tested, F.col("max_instant")).cast("timestamp_ntz").alias("max_instant"),
     )
 
 

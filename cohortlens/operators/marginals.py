@@ -19,22 +19,28 @@ def _c(name: str):
 
 
 def view_column_counts(table: str, df: DataFrame) -> DataFrame:
-    """(table, column, rows, non_missing_n, unique_n) of a view, from a value-frequency pass."""
-    fields = [f for f in df.schema.fields if not is_nested(f.dataType)]
+    """(table, column, position, rows, non_missing_n, unique_n) of a view, from one value-frequency pass.
+
+    Missing cells stay in the frequency table as a null value, so each
+    column's summed weights give the row count without a second aggregate.
+    """
+    fields = df.schema.fields
     cells = df.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), _text_for_distinct(f).alias("value")) for f in fields
-    ]))).where(F.col("value").isNotNull())
-    per_value = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("w"))
-    counts = per_value.groupBy("column").agg(
-        F.sum("w").cast("bigint").alias("non_missing_n"), F.count(F.lit(1)).cast("bigint").alias("unique_n")
+        F.struct(
+            F.lit(i).alias("position"),
+            (F.when(_c(f.name).isNotNull(), F.lit("")) if is_nested(f.dataType) else _text_for_distinct(f)).alias("value"),
+        ) for i, f in enumerate(fields)
+    ])))
+    per_value = cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("w"))
+    counts = per_value.groupBy("position").agg(
+        F.sum("w").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("w"))), F.lit(0)).cast("bigint").alias("non_missing_n"),
+        F.count("value").cast("bigint").alias("unique_n"),
     )
-    rows = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("__k", F.lit(1))
-    names = df.sparkSession.createDataFrame([(f.name, i) for i, f in enumerate(df.schema.fields)], "column string, position int")
-    out = names.withColumn("__k", F.lit(1)).join(rows, "__k").join(counts, "column", "left")
-    return out.select(
-        F.lit(table).alias("table"), "column", "position", F.col("rows").cast("bigint"),
-        F.coalesce("non_missing_n", F.lit(0)).alias("non_missing_n"),
-        F.coalesce("unique_n", F.lit(0)).alias("unique_n"),
+    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("position") + 1)
+    return counts.select(
+        F.lit(table).alias("table"), names.alias("column"), F.col("position").cast("int"), "rows",
+        "non_missing_n", "unique_n",
     )
 
 
@@ -177,7 +183,12 @@ def slot_occupancy(table: str, counts: DataFrame, slots: list[tuple[str, str, in
 
 
 def within_entity_consistency(table: str, df: DataFrame, entity: str, columns: list[str]) -> DataFrame | None:
-    """Per column, entities showing more than one distinct non-missing value."""
+    """Per column, entities showing more than one distinct non-missing value.
+
+    Every (entity, column) pair of a row is kept, missing values included,
+    so one group-by gives both the entities profiled (every entity appears
+    under every column) and those with several values.
+    """
     if not columns:
         return None
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -185,13 +196,13 @@ def within_entity_consistency(table: str, df: DataFrame, entity: str, columns: l
     long = rows.select(
         _c(entity).alias("__e"),
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), value_text(_c(c), types[c]).alias("value")) for c in columns])),
-    ).where(F.col("value").isNotNull())
+    )
     per = long.groupBy("column", "__e").agg(F.count_distinct("value").alias("__m"))
-    multi = per.groupBy("column").agg(F.count_if(F.col("__m") > 1).alias("patients_with_multiple_values_n"))
-    profiled = rows.agg(F.count_distinct(_c(entity)).alias("patients_profiled_n")).withColumn("__k", F.lit(1))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string").withColumn("__k", F.lit(1))
-    out = names.join(profiled, "__k").join(multi, "column", "left")
-    m = F.coalesce("patients_with_multiple_values_n", F.lit(0))
+    out = per.groupBy("column").agg(
+        F.count_if(F.col("__m") > 1).alias("patients_with_multiple_values_n"),
+        F.count(F.lit(1)).alias("patients_profiled_n"),
+    )
+    m = F.col("patients_with_multiple_values_n")
     return out.select(
         F.lit(table).alias("table"), "column", m.cast("bigint").alias("patients_with_multiple_values_n"),
         F.col("patients_profiled_n").cast("bigint"),

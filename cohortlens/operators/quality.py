@@ -15,30 +15,29 @@ def _c(name: str):
 def table_inventory(table: str, df: DataFrame, patient_key: str | None, event_key: str | None) -> DataFrame:
     """Raw grain, duplicate burden and key coverage of one table (one row).
 
-    Exact duplicates are counted as rows minus distinct rows (nulls equal),
-    from a group-by on all columns that combines map-side.
+    Everything is read off one group-by on all columns (nulls equal), which
+    combines map-side: rows are the summed group sizes, exact duplicates
+    the summed sizes minus one, blank rows the size of the all-null group,
+    and a key's distinct values are the same among groups as among rows.
     """
+    groups = df.groupBy(*[_c(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
     aggs = [
-        F.count(F.lit(1)).alias("rows_raw"),
-        F.count_if(all_missing(df.columns)).alias("fully_blank_rows"),
+        F.sum(n).alias("rows_raw"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("exact_duplicate_rows"),
+        F.coalesce(F.sum(F.when(all_missing(df.columns), n)), F.lit(0)).alias("fully_blank_rows"),
     ]
     for prefix, key in (("patients", patient_key), ("events", event_key)):
         if key:
             aggs.append(F.count_distinct(_c(key)).alias(f"unique_{prefix}_raw"))
-            aggs.append(F.count_if(_c(key).isNull()).alias(f"missing_{prefix}_n"))
+            aggs.append(F.coalesce(F.sum(F.when(_c(key).isNull(), n)), F.lit(0)).alias(f"missing_{prefix}_n"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"unique_{prefix}_raw"))
             aggs.append(F.lit(None).cast("bigint").alias(f"missing_{prefix}_n"))
-    base = df.agg(*aggs).withColumn("__k", F.lit(1))
-    dups = (
-        df.groupBy(*[_c(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-        .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("exact_duplicate_rows"))
-        .withColumn("__k", F.lit(1))
-    )
-    out = base.join(dups, "__k")
+    out = groups.agg(*aggs)
     return out.select(
         F.lit(table).alias("table"),
-        F.col("rows_raw").cast("bigint"),
+        F.coalesce(F.col("rows_raw"), F.lit(0)).cast("bigint").alias("rows_raw"),
         F.lit(len(df.columns)).cast("int").alias("columns"),
         F.col("exact_duplicate_rows").cast("bigint"),
         F.col("fully_blank_rows").cast("bigint"),
