@@ -330,11 +330,17 @@ def protect_section(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portable_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """Nested per-table documents over freshly computed sections, as JSON text."""
+    """Nested per-table documents, as JSON text: (table, document).
+
+    The sections are written first (side by side, committed), and the
+    documents are built from the written sections, so the nesting job reads
+    small files instead of re-running every section inside one plan.
+    """
     p = profiler(spark, folder)
-    sections = {name: p.section(name) for name in SECTION_NAMES}
-    doc = RUN.portable_metadata(spark, sections["keys"], sections)
-    return doc.select("table", F.to_json(F.struct(*[F.col(f"`{c}`") for c in doc.columns])).alias("document"))
+    out = work_folder(spark, "profile")
+    RUN.write_profile(p, out)
+    docs = spark.read.text(f"{out}/{RUN.METADATA_NAME}")
+    return docs.select(F.get_json_object("value", "$.table").alias("table"), F.col("value").alias("document"))
 
 
 def run_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,9 +48,14 @@ def test_run_export_validate(spark, folder, tmp_path):
     p = jobs.profiler(spark, folder)
     half = SECTION_NAMES[:5]
     RUN.write_profile(p, out, sections=half, with_metadata=False)
-    status = {r["name"]: r["status"] for r in RUN.write_profile(p, out, resume=True).collect()}
+    written = RUN.write_profile(p, out, resume=True).collect()
+    status = {r["name"]: r["status"] for r in written}
     assert all(status[s] == "kept" for s in half)
     assert all(status[s] == "written" for s in SECTION_NAMES[5:])
+    # Row counts observed during the write equal what a reader finds.
+    for r in written:
+        if r["name"] in SECTION_NAMES:
+            assert r["rows"] == RUN.read_section(spark, out, r["name"]).count(), r["name"]
     checks = RUN.validate_profile(spark, out).collect()
     assert len(checks) == 25 and all(r["passed"] for r in checks)
     export = str(tmp_path / "export")
