@@ -245,12 +245,17 @@ class Profiler:
                                 lambda t=t, spell=spell, episode=episode: B.per_entity_counts(t, self.populated(t), spell, episode, "episodes_per_spell", "spell", True)))
         return _union(f() for name, f in out if metrics is None or name in metrics)
 
-    def count_summaries(self, metrics: set[str] | None = None) -> DataFrame:
+    def _kept_burden(self, metrics: set[str] | None) -> DataFrame | None:
+        """Per-entity counts; summaries and full distributions both read them, so they are kept."""
         counts = self.burden_counts(metrics)
+        return None if counts is None else self.x.keep(counts)
+
+    def count_summaries(self, metrics: set[str] | None = None) -> DataFrame:
+        counts = self._kept_burden(metrics)
         return conform(B.burden_profile(counts) if counts is not None else None, "count_summaries", self.spark)
 
     def count_distributions(self, metrics: set[str] | None = None) -> DataFrame:
-        counts = self.burden_counts(metrics)
+        counts = self._kept_burden(metrics)
         return conform(B.count_distribution(counts) if counts is not None else None, "count_distributions", self.spark)
 
     # ---- intervals and chronology ---------------------------------------
@@ -407,7 +412,8 @@ class Profiler:
 
     # ---- missingness ----------------------------------------------------
     def _patterns(self, t: str) -> DataFrame:
-        return MS.pattern_table(self.x.view(t))
+        """Missingness pattern table of a view; three sections read it, so it is kept."""
+        return self.x.keep(MS.pattern_table(self.x.view(t)))
 
     def row_missingness(self) -> DataFrame:
         return conform(_union(
@@ -446,7 +452,9 @@ class Profiler:
         return [c for c in first if vc[c][2] <= self.settings.max_dependency_levels]
 
     def contingency_cells(self) -> DataFrame | None:
-        return _union(DEP.contingency_cells(t, self.x.view(t), self.association_columns(t)) for t in self.tables)
+        """Pair cell counts; associations and joint tables both read them, so they are kept."""
+        cells = _union(DEP.contingency_cells(t, self.x.view(t), self.association_columns(t)) for t in self.tables)
+        return None if cells is None else self.x.keep(cells)
 
     def categorical_associations(self) -> DataFrame:
         cells = self.contingency_cells()
