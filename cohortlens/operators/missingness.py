@@ -25,24 +25,36 @@ def pattern_table(df: DataFrame) -> DataFrame:
     return df.select(*flags).groupBy(*[f"m{i}" for i in range(len(df.columns))]).agg(F.count(F.lit(1)).alias("n"))
 
 
-def row_missingness(table: str, patterns: DataFrame, width: int) -> DataFrame:
-    """Rows per number of missing columns, and their share of the view."""
+def _total(column: str, rows: int | None):
+    """The view's row count: given when known, else summed over the (small) grouped result."""
+    return F.lit(rows) if rows is not None else F.sum(column).over(Window.partitionBy())
+
+
+def row_missingness(table: str, patterns: DataFrame, width: int, rows: int | None = None) -> DataFrame:
+    """Rows per number of missing columns, and their share of the view (``rows`` rows when given)."""
     k = reduce(lambda a, b: a + b, [F.col(f"m{i}").cast("int") for i in range(width)]) if width else F.lit(0)
     per = patterns.groupBy(k.alias("missing_columns_per_row")).agg(F.sum("n").alias("row_n"))
-    total = F.sum("row_n").over(Window.partitionBy())
+    total = _total("row_n", rows)
     return per.select(
         F.lit(table).alias("table"), F.col("missing_columns_per_row").cast("int"), F.col("row_n").cast("bigint"),
         (F.lit(100.0) * F.col("row_n") / total).alias("pct_rows"),
     )
 
 
-def missingness_patterns(table: str, patterns: DataFrame, columns: list[str], top: int = 50) -> DataFrame:
-    """The ``top`` most frequent sets of missing columns ('|'-joined, '<NONE>' when none)."""
+def missingness_patterns(
+    table: str, patterns: DataFrame, columns: list[str], top: int = 50, rows: int | None = None
+) -> DataFrame:
+    """The ``top`` most frequent sets of missing columns ('|'-joined, '<NONE>' when none).
+
+    The top-n filter on ``row_number`` becomes a per-task limit before the
+    final single-partition ranking; with ``rows`` given no window needs all
+    patterns in one task.
+    """
     label = F.concat_ws("|", *[F.when(F.col(f"m{i}"), F.lit(c)) for i, c in enumerate(columns)])
     per = patterns.groupBy(F.when(label == "", F.lit(NONE_LABEL)).otherwise(label).alias("pattern")).agg(
         F.sum("n").alias("count")
     )
-    total = F.sum("count").over(Window.partitionBy())
+    total = _total("count", rows)
     ranked = per.select("pattern", "count", (F.lit(100.0) * F.col("count") / total).alias("pct"),
                         F.row_number().over(Window.orderBy(F.desc("count"), F.asc("pattern"))).alias("__r"))
     return ranked.where(F.col("__r") <= top).select(

@@ -415,14 +415,21 @@ class Profiler:
         """Missingness pattern table of a view; three sections read it, so it is kept."""
         return self.x.keep(MS.pattern_table(self.x.view(t)))
 
+    def view_rows(self, t: str) -> int:
+        """Rows of a table's analysis view, from the view counts."""
+        vc = self.view_counts[t]
+        return next(iter(vc.values()))[0] if vc else 0
+
     def row_missingness(self) -> DataFrame:
         return conform(_union(
-            MS.row_missingness(t, self._patterns(t), len(self.x.tables[t].columns)) for t in self.tables
+            MS.row_missingness(t, self._patterns(t), len(self.x.tables[t].columns), self.view_rows(t))
+            for t in self.tables
         ), "row_missingness", self.spark)
 
     def missingness_patterns(self) -> DataFrame:
         return conform(_union(
-            MS.missingness_patterns(t, self._patterns(t), self.x.tables[t].columns, self.settings.max_missingness_patterns)
+            MS.missingness_patterns(t, self._patterns(t), self.x.tables[t].columns,
+                                    self.settings.max_missingness_patterns, self.view_rows(t))
             for t in self.tables
         ), "missingness_patterns", self.spark)
 
