@@ -71,3 +71,17 @@ def test_validate_flags_missing_metadata(spark, tmp_path):
     checks = {r["check"]: r["passed"] for r in RUN.validate_profile(spark, str(tmp_path)).collect()}
     assert checks["metadata_readable"] is False
     assert not any(checks.values())
+
+
+def test_resumed_run_equals_uninterrupted_run(spark, folder, tmp_path):
+    p = jobs.profiler(spark, folder)
+    whole, resumed = str(tmp_path / "whole"), str(tmp_path / "resumed")
+    RUN.write_profile(p, whole)
+    RUN.write_profile(p, resumed, sections=SECTION_NAMES[::3], with_metadata=False)
+    RUN.write_profile(p, resumed, resume=True)
+    for name in SECTION_NAMES:
+        a = RUN.read_section(spark, whole, name)
+        b = RUN.read_section(spark, resumed, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    docs = [spark.read.json(f"{d}/{RUN.METADATA_NAME}").select("table").collect() for d in (whole, resumed)]
+    assert sorted(docs[0]) == sorted(docs[1])
