@@ -6,8 +6,8 @@ from cohortlens.operators import marginals as M
 from cohortlens.operators.temporal import year_anomalies
 
 
-def test_reference_anomaly_fixture(spark):
-    # The reference suite's anomaly fixture: ages with one 999 and a 1900 placeholder departure.
+def test_placeholder_age_and_year(spark):
+    # Ages with one 999 placeholder and a departure with a 1900 placeholder year.
     ages = [40, 41, 42, 43, 44, 45, 999]
     departures = [dt.datetime(1900, 1, 1), dt.datetime(2023, 1, 1), dt.datetime(2023, 6, 1),
                   dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)]

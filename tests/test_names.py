@@ -2,8 +2,8 @@ from cohortlens.functions.names import classify_family
 from cohortlens.operators import roles as R
 
 
-def test_reference_family_fixtures(spark):
-    # Column sets of the reference suite.
+def test_family_of_typical_column_sets(spark):
+    # Typical column sets of each family of extract.
     tables = {
         "inpatient": spark.createDataFrame([(1, 2)], "SpellID bigint, EpisodeId bigint"),
         "ed": spark.createDataFrame([("a", "b")], "ArrivalDateTime string, Departure string"),

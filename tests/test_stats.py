@@ -28,8 +28,8 @@ def _close(a, b):
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_reference_series(spark):
-    # The numeric series of the reference suite: 0..4.
+def test_small_series(spark):
+    # A small numeric series: 0..4.
     df = spark.createDataFrame([("g", float(v)) for v in range(5)], "g string, v double")
     row = describe(df, ["g"], "v").first()
     assert row["n"] == 5 and row["zero_n"] == 1 and row["median"] == 2.0
