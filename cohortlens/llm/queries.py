@@ -7,11 +7,15 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.credentials import credential_report
 from cohortlens.llm.leaks import find_leaks
+from cohortlens.llm.licenses import find_licenses
 from cohortlens.llm.lines import without_shared_lines
+from cohortlens.llm.main_text import fit_main_text, main_text
 from cohortlens.llm.mixing import mix
 from cohortlens.llm.simhash import near_duplicates
 from cohortlens.llm.toxicity import fit_toxicity, toxicity
+from cohortlens.llm.vectors import near_vectors
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -60,3 +64,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     index = fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity(F.col("text"), index).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.nearest")
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of credentials in every document, with the number of live-looking and of widely copied ones."""
+    return credential_report(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of links at a cosine of 0.9 and its group; the smallest id of each group is kept."""
+    return near_vectors(_table(spark, folder, "embeddings")).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses whose notices documents carry, one row per document and license."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    text = main_text(F.col("html"), fit_main_text(pages))
+    return pages.select("page_id", "url", text.alias("text")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
