@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
+
 #: Pattern and the group that holds the credential, by kind, in the order of the report.
 KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2),
@@ -59,12 +61,12 @@ def find_credentials(docs: DataFrame, few_owners: int = 2) -> DataFrame:
     found = (
         docs.select("doc_id", "source", "text", F.array_sort(base).alias("base"))
         .select("doc_id", "source", "base", _lone(text, F.col("base")).alias("lone"), F.monotonically_increasing_id().alias("row"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     spans = found.select("row", "source", F.explode(F.concat("base", "lone")).alias("span")).withColumn("hash", F.sha2(F.col("span.value"), 256))
     owners = (
         spans.groupBy("hash", F.coalesce("source", F.lit("")).alias("owner")).agg(F.lit(1).alias("one"))
-        .groupBy("hash").agg(F.count("*").alias("owners")).checkpoint()
+        .groupBy("hash").agg(F.count("*").alias("owners")).transform(checkpointed)
     )
     judged = spans.join(owners, "hash").withColumn("live", F.col("owners") <= few_owners).where("live or span.kind <> 'lone'")
     by_row = judged.groupBy("row").agg(

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from cohortlens.functions.shared import checkpointed
+
 WHITE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -91,7 +93,7 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1)
     )
     order = ["h1", "h2", "doc_id", "digest", "position"]
     ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = ranges.mapInPandas(_shared(min_documents), "h1 long, h2 long, doc_id long, digest long, position int, sure boolean").checkpoint()
+    found = ranges.mapInPandas(_shared(min_documents), "h1 long, h2 long, doc_id long, digest long, position int, sure boolean").transform(checkpointed)
     # at most two keys of fewer than min_documents documents for each range
     edges = found.where("not sure").groupBy("h1", "h2").agg(F.count_distinct(F.struct("doc_id", "digest")).alias("n"))
     decided = found.where("sure").join(F.broadcast(edges.select("h1", "h2")), ["h1", "h2"], "left_semi").select("h1", "h2").distinct()

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
+
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest index that each of `size` indexes reaches through the links left[i] - right[i]."""
@@ -30,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours of a node, and each round is cut off by a checkpoint that lost executors don't affect. Links to
     itself or with a null end are ignored; nodes without other links don't appear.
     """
-    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    links = links.select("a", "b").where("a <> b").distinct().transform(checkpointed)
     rounds = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
@@ -38,7 +40,7 @@ def components(links: DataFrame) -> DataFrame:
         moved = (
             both.groupBy("a").agg(order)
             .select(F.col("a").alias("node"), F.least("best", F.struct(F.xxhash64("a", F.lit(len(rounds))).alias("h"), F.col("a").alias("b")))["b"].alias("root"))
-            .checkpoint()
+            .transform(checkpointed)
         )
         rounds.append(moved)
         left = moved.select(F.col("node").alias("a"), F.col("root").alias("a_root"))
@@ -46,7 +48,7 @@ def components(links: DataFrame) -> DataFrame:
         links = (
             links.join(left, "a").join(right, "b")
             .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-            .where("a <> b").distinct().checkpoint()
+            .where("a <> b").distinct().transform(checkpointed)
         )
     if not rounds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -54,11 +56,11 @@ def components(links: DataFrame) -> DataFrame:
     for moved in rounds[1:]:
         later = moved.select(F.col("node").alias("root"), F.col("root").alias("next"))
         found = found.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-    return found.checkpoint()
+    return found.transform(checkpointed)
 
 
 def smallest_of_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Nodes (node, id) with the smallest id of their component: (node, component). Unlinked nodes keep their own id."""
-    placed = nodes.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")).checkpoint()
-    least = placed.groupBy("root").agg(F.min("id").alias("component")).checkpoint()
-    return placed.join(least, "root").select("node", "component").checkpoint()
+    placed = nodes.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")).transform(checkpointed)
+    least = placed.groupBy("root").agg(F.min("id").alias("component")).transform(checkpointed)
+    return placed.join(least, "root").select("node", "component").transform(checkpointed)

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cohortlens.functions.shared import checkpointed
+
 HIDDEN = frozenset("head script style noscript template iframe object svg math canvas select option button textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -198,7 +200,7 @@ def fit_main_text(pages: DataFrame, max_pages: int = 400) -> TextModel:
                 shown = np.vstack([named * np.r_[np.ones(15), names] for names in ((1, 1), (0, 1), (0, 0))])
                 yield pd.DataFrame({"features": pd.Series(list(shown), dtype=object), "label": np.tile(named[:, -2], 3)})
 
-    table = drawn.mapInPandas(rows, "features array<double>, label double").checkpoint()
+    table = drawn.mapInPandas(rows, "features array<double>, label double").transform(checkpointed)
     if table.select("label").distinct().count() < 2:
         return TextModel([])
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, maxBins=64, seed=1).fit(table.select(array_to_vector("features").alias("features"), "label"))

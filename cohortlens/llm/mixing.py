@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
+
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -116,7 +118,7 @@ def mix(docs: DataFrame, members: Column, weights: dict[str | None, float], most
         "row", "members", word_count(F.col("row.text")).alias("size"),
     )
     cut = F.pmod(F.xxhash64("row.doc_id", "size", F.lit(seed)), F.lit(SLICES)).cast("int")
-    slices = sized.groupBy("members", cut.alias("slice")).agg(F.sum("size").alias("words")).checkpoint()
+    slices = sized.groupBy("members", cut.alias("slice")).agg(F.sum("size").alias("words")).transform(checkpointed)
     patterns = [(tuple(r["members"]), r["words"]) for r in slices.groupBy("members").agg(F.sum("words").alias("words")).orderBy("members").collect()]
     sources = sorted({s for names, _ in patterns for s in names}, key=lambda s: (s is None, s or ""))
     held = {s: sum(words for names, words in patterns if s in names) for s in sources}

@@ -13,6 +13,7 @@ from cohortlens.llm.licenses import find_licenses
 from cohortlens.llm.lines import without_shared_lines
 from cohortlens.llm.main_text import fit_main_text, main_text
 from cohortlens.llm.mixing import mix
+from cohortlens.llm.repeats import without_repeats
 from cohortlens.llm.simhash import near_duplicates
 from cohortlens.llm.toxicity import fit_toxicity, toxicity
 from cohortlens.llm.vectors import near_vectors
@@ -86,3 +87,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     text = main_text(F.col("html"), fit_main_text(pages))
     return pages.select("page_id", "url", text.alias("text")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte counts and a digest of what stays when strings of 50 bytes from earlier documents go."""
+    return without_repeats(_table(spark, folder, "documents")).drop("kept")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
 from cohortlens.llm.links import local_roots, smallest_of_component
 
 #: Generator polynomial of the binary Golay code of length 23.
@@ -133,7 +134,7 @@ def near_links(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the sections guarantee links of up to 4 bits")
-    visits = nodes.select("node").mapInPandas(_at_anchors, "anchor long, home boolean, node long").checkpoint()
+    visits = nodes.select("node").mapInPandas(_at_anchors, "anchor long, home boolean, node long").transform(checkpointed)
     sizes = visits.groupBy("anchor").agg(F.count("*").alias("n"), F.count_if("home").alias("n_home"))
     total = visits.count()
     # at most 2 x 4,096 + 2^18 anchors exist, whatever the number of documents
@@ -167,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Two documents link if their fingerprints differ in at most max_bits bits. Rows that repeat a doc_id each count as a
     document and get a row; a null doc_id is larger than all others, so a component of such rows alone has a null component_id.
     """
-    prints = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("node")).checkpoint()
-    nodes = prints.groupBy("node").agg(F.min("doc_id").alias("id")).checkpoint()
+    prints = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("node")).transform(checkpointed)
+    nodes = prints.groupBy("node").agg(F.min("doc_id").alias("id")).transform(checkpointed)
     placed = smallest_of_component(nodes, near_links(nodes, max_bits))
     return prints.join(placed, "node").select("doc_id", F.col("node").alias("fingerprint"), F.col("component").alias("component_id"))

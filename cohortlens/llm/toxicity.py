@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
+
 WORD = re.compile(r"[^\W\d_]+")
 #: A word counts as itself and as its beginnings, so that inflected forms of one stem meet.
 STEMS = (4, 5, 6)
@@ -136,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, params.max_examples / max(1, marked.count()))
     drawn = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").where("text is not null").join(drawn, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    texts = docs.select("doc_id", "text").where("text is not null").join(drawn, "doc_id").dropDuplicates(["doc_id"]).transform(checkpointed)
 
     def by_label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
 from cohortlens.llm.links import local_roots, smallest_of_component
 
 AXES, BLOCK, FAN = 6, 4096, 16
@@ -64,7 +65,7 @@ def _interval_pairs(blocks: DataFrame, count: int, distance: float) -> DataFrame
         right = inner.select(F.floor(F.col("part") / FAN).alias("b"), child.alias("y"))
         pairs = (
             pairs.join(left, "a").join(right, "b").where("x.part <= y.part").where(_box_distance("x", "y") <= distance)
-            .select(F.col("x.part").alias("a"), F.col("y.part").alias("b")).checkpoint()
+            .select(F.col("x.part").alias("a"), F.col("y.part").alias("b")).transform(checkpointed)
         )
     return pairs
 
@@ -116,7 +117,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         return alone
     classes = (
         rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        .select("embedding", "id", "copies", F.monotonically_increasing_id().alias("node")).checkpoint()
+        .select("embedding", "id", "copies", F.monotonically_increasing_id().alias("node")).transform(checkpointed)
     )
     axes = principal_axes(classes, size, min(AXES, size))
     axes = np.hstack([axes, np.zeros((size, AXES - axes.shape[1]))])
@@ -132,7 +133,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     sequence = (
         classes.select("node", "copies", "embedding").mapInPandas(placed, "node long, copies long, embedding array<double>, cell array<int>, along array<double>")
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .select("node", "copies", "embedding", "along", F.monotonically_increasing_id().alias("at")).checkpoint()
+        .select("node", "copies", "embedding", "along", F.monotonically_increasing_id().alias("at")).transform(checkpointed)
     )
     part, within = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
     first, total = {}, 0
@@ -141,15 +142,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     offsets = F.broadcast(sequence.sparkSession.createDataFrame(list(first.items()), "part long, first long"))
     blocked = sequence.withColumn("part", part).join(offsets, "part").withColumn("block", F.floor((F.col("first") + within) / BLOCK))
     bounds = lambda f, name: F.array(*[f(F.col("along")[axis]) for axis in range(AXES)]).alias(name)
-    blocks = blocked.groupBy("block").agg(bounds(F.min, "low"), bounds(F.max, "high")).checkpoint()
+    blocks = blocked.groupBy("block").agg(bounds(F.min, "low"), bounds(F.max, "high")).transform(checkpointed)
     pairs = _interval_pairs(blocks, -(-total // BLOCK), distance)
     sides = pairs.select("a", "b", F.explode(F.when(F.col("a") == F.col("b"), F.array(F.struct(F.col("a").alias("block"), F.lit(0).alias("side")))).otherwise(
         F.array(F.struct(F.col("a").alias("block"), F.lit(1).alias("side")), F.struct(F.col("b").alias("block"), F.lit(2).alias("side"))))).alias("s")).select("a", "b", "s.*")
     compared = (
         blocked.select("block", "node", "copies", "embedding").join(sides, "block").groupBy("a", "b")
-        .applyInPandas(lambda g: _compare(least)(g), "a long, b long, n long").checkpoint()
+        .applyInPandas(lambda g: _compare(least)(g), "a long, b long, n long").transform(checkpointed)
     )
     counts = compared.where("b = -1").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     groups = smallest_of_component(classes.select("node", "id"), compared.where("b <> -1").select("a", "b"))
-    judged = classes.join(groups, "node").join(counts, "node", "left").select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.col("component").alias("component_id")).checkpoint()
+    judged = classes.join(groups, "node").join(counts, "node", "left").select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.col("component").alias("component_id")).transform(checkpointed)
     return rows.where(usable).join(judged, "embedding").select("vec_id", "n_links", "component_id").union(alone)
