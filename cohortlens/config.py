@@ -36,8 +36,5 @@ class ProfileSettings:
     # Anomaly rules: IQR multiple for numeric extremes, year gap for isolated years.
     anomaly_iqr_multiple: float = 10.0
     anomaly_year_gap: int = 5
-    # Groups (e.g. one column's values) with more distinct values than this use the
-    # range-partitioned exact quantile path instead of an in-memory percentile.
-    exact_quantile_inmemory_max_distinct: int = 2_000_000
     # How many profile sections a run writes at the same time (concurrent Spark jobs).
     section_parallelism: int = 4

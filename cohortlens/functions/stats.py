@@ -9,13 +9,9 @@ percentages.
 Moments come from Spark's numerically stable central-moment aggregates over
 the raw values (partial aggregation on the map side, so one hot group costs
 no more than any other).  Distinct counts and exact percentiles come from a
-value-frequency table ``(group, value, weight)`` fed to the weighted
-``percentile`` aggregate, whose state is bounded by the number of distinct
-values of a group, not by its rows.  Groups whose distinct count exceeds
-``ProfileSettings.exact_quantile_inmemory_max_distinct`` are answered by
-:func:`ranked_quantiles`, which range-partitions the frequency table and
-reads the percentiles off cumulative weights, so no task ever holds a whole
-group.
+value-frequency table ``(group, value, weight)`` in value order: it is cut into
+ranges, running weights are summed within each range, and the few rows that
+hold a wanted rank are picked.  No task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -23,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import checkpointed
+
 # Percentile fields and their levels.
 QUANTILES = (
     ("p01", 0.01), ("p05", 0.05), ("p10", 0.10), ("q1", 0.25), ("median", 0.50),
@@ -68,66 +66,28 @@ def _moments(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def _inmemory_quantiles(freq: DataFrame, keys: list[str]) -> DataFrame:
-    levels = [q for _, q in QUANTILES]
-    agg = freq.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("unique_n"),
-        F.percentile(F.col(_V), levels, F.col(_W)).alias("__q"),
-    )
-    return agg.select(
-        *keys, "unique_n", *[F.col("__q")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)]
+def quantiles(freq: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct values and exact linear-interpolation percentiles per group of a value-frequency table."""
+    cum = cumulative_weights(freq, keys, _V, _W)
+    sizes = cum.groupBy(*keys).agg(F.sum(_W).alias("__n"), F.count(F.lit(1)).alias("unique_n"))
+    place = [(F.col("__n") - 1) * F.lit(q) for _, q in QUANTILES]
+    ranks = sizes.select(*[_k(k) for k in keys], "unique_n", F.array(*place).alias("__places"))
+    wanted = F.array_distinct(F.concat(F.transform("__places", lambda p: F.floor(p)), F.transform("__places", lambda p: F.ceil(p))))
+    held = F.filter(wanted, lambda r: (r >= F.col("cum_end") - F.col(_W)) & (r < F.col("cum_end")))
+    # one row per group: groups are columns or metrics of tables
+    picked = cum.join(F.broadcast(ranks), keys).select(*[_k(k) for k in keys], "unique_n", "__places", F.explode(held).alias("__rank"), F.col(_V))
+    by_rank = picked.groupBy(*keys).agg(
+        F.first("unique_n").alias("unique_n"), F.first("__places").alias("__places"),
+        F.map_from_entries(F.collect_list(F.struct("__rank", _V))).alias("__at"),
     )
 
+    def level(i: int) -> Column:
+        at = F.col("__places")[i]
+        low, high = F.col("__at")[F.floor(at)], F.col("__at")[F.ceil(at)]
+        part = at - F.floor(at)
+        return F.when(low == high, low).otherwise(low * (F.lit(1.0) - part) + high * part)
 
-def ranked_quantiles(freq: DataFrame, keys: list[str], partitions: int) -> DataFrame:
-    """Exact linear-interpolation percentiles without holding a group in one task.
-
-    The frequency table is range-partitioned on (keys, value); per-partition
-    group totals (a table of partitions x groups) give each partition its
-    starting offset, a window inside each (partition, group) slice gives the
-    cumulative weight, and the two order statistics around each level are
-    picked by an equi-join on the group plus a range test.
-    """
-    levels = [q for _, q in QUANTILES]
-    part = freq.repartitionByRange(partitions, *[_k(k) for k in keys], F.col(_V)).withColumn(
-        "__pid", F.spark_partition_id()
-    )
-    totals = part.groupBy("__pid", *keys).agg(F.sum(_W).alias("__part_w"), F.count(F.lit(1)).alias("__part_d"))
-    over_parts = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "__pid", *keys, F.coalesce(F.sum("__part_w").over(over_parts), F.lit(0)).alias("__offset")
-    )
-    group_n = totals.groupBy(*keys).agg(F.sum("__part_w").alias("__n"), F.sum("__part_d").alias("unique_n"))
-    local = Window.partitionBy("__pid", *keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    cum = part.withColumn("__local", F.sum(_W).over(local)).join(offsets, ["__pid", *keys])
-    cum = cum.select(*keys, _V, (F.col("__offset") + F.col("__local")).alias("__end"), F.col(_W))
-    # Positions (0-based) needed per level: floor and floor+1 of p*(n-1).
-    targets = group_n.select(
-        *keys,
-        F.explode(F.array(*[F.struct(F.lit(i).alias("__i"), F.lit(q).alias("__p")) for i, q in enumerate(levels)])).alias("__t"),
-        "__n",
-    ).select(*keys, "__n", "__t.__i", "__t.__p")
-    targets = targets.withColumn("__pos", F.col("__p") * (F.col("__n") - 1)).withColumn(
-        "__lo", F.floor("__pos")
-    ).withColumn("__hi", F.ceil("__pos"))
-    picks = targets.select(*keys, "__i", "__pos", F.explode(F.array(F.col("__lo"), F.col("__hi"))).alias("__rank")).distinct()
-    hit = picks.join(cum, keys).where(
-        (F.col("__rank") >= F.col("__end") - F.col(_W)) & (F.col("__rank") < F.col("__end"))
-    )
-    per_level = hit.groupBy(*keys, "__i", "__pos").agg(
-        F.min_by(_V, "__rank").alias("__lo_v"), F.max_by(_V, "__rank").alias("__hi_v")
-    )
-    frac = F.col("__pos") - F.floor("__pos")
-    per_level = per_level.withColumn(
-        "__qv",
-        F.when(F.col("__lo_v") == F.col("__hi_v"), F.col("__lo_v")).otherwise(
-            F.col("__lo_v") * (F.lit(1.0) - frac) + F.col("__hi_v") * frac
-        ),
-    )
-    wide = per_level.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("__i") == i, F.col("__qv"))).alias(name) for i, (name, _) in enumerate(QUANTILES)]
-    )
-    return group_n.select(*keys, "unique_n").join(wide, keys)
+    return by_rank.select(*[_k(k) for k in keys], "unique_n", *[level(i).alias(name) for i, (name, _) in enumerate(QUANTILES)])
 
 
 def finish(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -169,33 +129,16 @@ def finish(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def describe(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    ranked_groups: DataFrame | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+def describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Statistics of ``value`` per group of ``keys`` over its non-missing values.
 
-    Groups without a non-missing value give no row.  ``ranked_groups`` (a
-    DataFrame of key tuples) selects groups to answer with the
-    range-partitioned quantile path; the rest use the in-memory weighted
-    percentile.
+    Groups without a non-missing value give no row.
     """
-    moments = _moments(df, keys, value)
     freq = value_frequencies(df, keys, value)
-    if ranked_groups is None:
-        quant = _inmemory_quantiles(freq, keys)
-    else:
-        big = freq.join(F.broadcast(ranked_groups), keys, "left_semi")
-        small = freq.join(F.broadcast(ranked_groups), keys, "left_anti")
-        parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        quant = _inmemory_quantiles(small, keys).unionByName(ranked_quantiles(big, keys, parts))
-    return finish(moments.join(quant, keys), keys)
+    return finish(_moments(df, keys, value).join(quantiles(freq, keys), keys), keys)
 
 
-def interval_summary(df: DataFrame, keys: list[str], value: str, **kw) -> DataFrame:
+def interval_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Interval statistics: availability counts, true negative count, stats of valid (>= 0) values."""
     v = _k(value)
     counts = df.groupBy(*keys).agg(
@@ -204,7 +147,7 @@ def interval_summary(df: DataFrame, keys: list[str], value: str, **kw) -> DataFr
         F.count_if(v >= 0).alias("valid_n"),
     )
     valid = df.select(*[_k(k) for k in keys], F.when(v >= 0, v).alias("__iv"))
-    stats = describe(valid, keys, "__iv", **kw).drop("negative_n", "negative_pct")
+    stats = describe(valid, keys, "__iv").drop("negative_n", "negative_pct")
     out = counts.join(stats, keys, "left").withColumnRenamed("__neg", "negative_n")
     return out.select(*[_k(k) for k in keys], "available_n", "valid_n", *INTERVAL_STAT_COLUMNS)
 
@@ -212,24 +155,31 @@ def interval_summary(df: DataFrame, keys: list[str], value: str, **kw) -> DataFr
 INTERVAL_STAT_COLUMNS = tuple(c for c in STAT_COLUMNS if c != "negative_pct")
 
 
-def burden_summary(df: DataFrame, keys: list[str], value: str, **kw) -> DataFrame:
+def burden_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Statistics of per-entity counts plus the entities with a count above 1."""
     v = _k(value)
     extra = df.groupBy(*keys).agg(F.count_if(v > 1).alias("n_gt_1"))
-    stats = describe(df, keys, value, **kw)
+    stats = describe(df, keys, value)
     out = stats.join(extra, keys)
     return out.withColumn("pct_gt_1", F.lit(100.0) * F.col("n_gt_1") / F.col("n"))
 
 
+def in_ranges(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Rows with the number of their range (``__pid``) when sorted by ``order``.
+
+    The numbered rows are written once, so that every later step sees the same ranges.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[_k(c) for c in order]).withColumn("__pid", F.spark_partition_id()).transform(checkpointed)
+
+
 def cumulative_weights(freq: DataFrame, keys: list[str], value: str, weight: str, partitions: int | None = None) -> DataFrame:
     """(keys..., value, weight, cum_end): running weight total in value order within each group.
 
-    Range-partitions (keys, value) so no task holds a whole group; each
-    partition's starting offset per group comes from a table of
-    partitions x groups totals, which is small and broadcast.
+    No task holds a whole group; each range's starting offset per group comes
+    from a table of ranges x groups totals, which is small and broadcast.
     """
-    n = partitions or int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = freq.repartitionByRange(n, *[_k(k) for k in keys], _k(value)).withColumn("__pid", F.spark_partition_id())
+    part = in_ranges(freq, [*keys, value], partitions)
     totals = part.groupBy("__pid", *keys).agg(F.sum(weight).alias("__part_w"))
     before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *keys, F.coalesce(F.sum("__part_w").over(before), F.lit(0)).alias("__offset"))

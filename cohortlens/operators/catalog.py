@@ -101,7 +101,7 @@ def table_column_statistics(table: str, df: DataFrame) -> DataFrame:
             pos.isin(native_dates), value.isNotNull()
         ).otherwise(F.lit(False))
     flagged = per_value.select(pos, value, w, parsed.alias("t"), iso.alias("iso"))
-    per_column = flagged.groupBy("position").agg(
+    counted = flagged.groupBy("position").agg(
         F.sum(w).cast("bigint").alias("rows"),
         F.sum(F.when(value.isNotNull(), w)).cast("bigint").alias("non_missing_n"),
         F.count(value).cast("bigint").alias("unique_n"),
@@ -111,6 +111,10 @@ def table_column_statistics(table: str, df: DataFrame) -> DataFrame:
         F.max("t").alias("max_instant"),
     )
 
+    # an extract without rows still has its columns
+    every = df.sparkSession.createDataFrame([(i,) for i in range(len(fields))], "position int")
+    per_column = every.join(counted, "position", "left").fillna(0, ["rows", "unique_n"])
+
     def by_position(values):
         return F.element_at(F.array(*[F.lit(v) for v in values]), pos + 1)
 

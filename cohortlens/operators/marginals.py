@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions.names import SLOT_DESCRIPTION_SUFFIXES, SLOT_PATTERN
+from cohortlens.functions.names import SLOT_DESCRIPTION_SUFFIXES
 from cohortlens.functions.stats import describe
 from cohortlens.functions.text import MISSING_LABEL, OTHER_LABEL, value_text
 from cohortlens.functions.types import is_float, is_nested
@@ -155,18 +154,14 @@ def categorical_profile_of(freq: DataFrame, full_max_unique: int = 100, top_n: i
     )
 
 
-_SLOT_RE = re.compile(SLOT_PATTERN)
-
-
 def slot_columns(columns: list[str]) -> list[tuple[str, str, int]]:
-    """(column, group, slot) of numbered repeated fields; description columns skipped."""
-    out = []
-    for c in columns:
-        m = _SLOT_RE.match(c)
-        if not m or c.lower().endswith(SLOT_DESCRIPTION_SUFFIXES):
-            continue
-        out.append((c, m.group(1).rstrip("_-"), int(m.group(2))))
-    return out
+    """(column, group, slot) of columns that end in a number; the group is the name before it and its separator."""
+    numbered = []
+    for name in columns:
+        stem = name.rstrip("0123456789")
+        if stem and stem != name and not name.lower().endswith(SLOT_DESCRIPTION_SUFFIXES):
+            numbered.append((name, stem.rstrip("_-"), int(name[len(stem):])))
+    return numbered
 
 
 def slot_occupancy(table: str, counts: DataFrame, slots: list[tuple[str, str, int]]) -> DataFrame | None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import days_between
-from cohortlens.functions.stats import interval_summary
+from cohortlens.functions.stats import in_ranges, interval_summary
 
 INTERVAL_KEYS = ["table", "metric"]
 
@@ -46,10 +46,8 @@ def previous_in_order(df: DataFrame, entity: str, order: str, partitions: int |
     the first row of an entity in a partition takes its predecessor from a
     table of partition boundaries (one row per partition), broadcast.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(_c(entity).alias("__e"), _c(order).alias("__t"))
-    rp = rows.repartitionByRange(n, "__e", "__t").withColumn("__pid", F.spark_partition_id())
+    rp = in_ranges(rows, ["__e", "__t"], partitions)
     w = Window.partitionBy("__pid", "__e").orderBy("__t")
     local = rp.withColumn("__prev", F.lag("__t").over(w)).withColumn("__first", F.row_number().over(w) == 1)
     bounds = rp.groupBy("__pid").agg(F.max(F.struct("__e", "__t")).alias("__last"))

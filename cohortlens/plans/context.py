@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.config import ProfileSettings
-from cohortlens.functions.names import ROLE_TOKENS, bind_role, classify_family
+from cohortlens.functions.names import ROLE_TOKENS
 from cohortlens.operators import catalog as C
 from cohortlens.operators import overlap as O
 from cohortlens.operators import roles as R
@@ -125,14 +125,19 @@ class ExtractSet:
     # ---- families and roles --------------------------------------------
     @cached_property
     def families(self) -> dict[str, str]:
-        return {t: classify_family(df.columns) for t, df in self.tables.items()}
+        return {r["table"]: r["family"] for r in R.classify_tables(self.schema_columns()).collect()}
+
+    @cached_property
+    def roles(self) -> dict[tuple[str, str], str | None]:
+        """Column per (table, role); the role 'load_order' tells which of repeated rows came first."""
+        bound = R.bind_roles(self.schema_columns(), (*ROLE_TOKENS, ("load_order", LOAD_ORDER_TOKENS)))
+        return {(r["table"], r["role"]): r["column"] for r in bound.collect()}
 
     def role(self, table: str, role: str) -> str | None:
-        tokens = dict(ROLE_TOKENS)[role]
-        return bind_role(self.tables[table].columns, tokens)
+        return self.roles[table, role]
 
     def load_order_column(self, table: str) -> str | None:
-        return bind_role(self.tables[table].columns, LOAD_ORDER_TOKENS)
+        return self.roles[table, "load_order"]
 
     # ---- keys -----------------------------------------------------------
     def identifier_overlap(self) -> DataFrame:

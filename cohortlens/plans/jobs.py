@@ -10,8 +10,6 @@ sizes and modification times, so a changed extract is rediscovered.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import ProfileSettings
 from cohortlens.functions import dates as D
+from cohortlens.functions.shared import shared_folder
 from cohortlens.operators import approx as A
 from cohortlens.operators import catalog as C
 from cohortlens.operators import disclosure as X
@@ -75,14 +74,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     On a cluster ``spark.checkpoint.dir`` names storage every executor sees;
     only a local session without one gets a temporary folder of its own.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="cohortlens-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 # ---- sources and discovery ---------------------------------------------------
@@ -344,8 +336,9 @@ def portable_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    p = profiler(spark, folder)
-    return RUN.manifest(spark, folder, p.tables)
+    """Provenance of a run that lists the extracts of a folder and nothing more."""
+    files = find_extract_files(spark, folder, tables=STANDARD_EXTRACTS)
+    return RUN.manifest(spark, folder, list(files.paths), ("discover_extracts",))
 
 
 def run_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +80,11 @@ def find_extract_files(
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Quoted fields may hold doubled quotes, line breaks and outer spaces; for that, one file is read by one task."""
+    raw = (
+        spark.read.option("header", True).option("inferSchema", False).option("quote", '"').option("escape", '"').option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
@@ -106,29 +109,11 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*typed)
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread an extract that arrives in fewer input splits than the session has cores.
-
-    A small extract stored as one row group is scanned by one task, which
-    would leave every later job's map side on one core.  Such an extract is
-    bounded by (cores x split size), so it is redistributed round-robin and
-    kept (memory, then disk) for the jobs that follow.  Extracts that
-    already split widely are returned untouched: no shuffle, no cache.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def read_extract(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read one extract (Parquet or CSV) with floats NaN-normalised."""
     if path.lower().endswith(".csv"):
-        df = normalise_nan(_read_csv(spark, path))
-    else:
-        df = normalise_nan(spark.read.parquet(path))
-    return spread_small(df) if spread else df
+        return normalise_nan(_read_csv(spark, path))
+    return normalise_nan(spark.read.parquet(path))
 
 
 def read_extracts(

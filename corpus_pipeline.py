@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shared import shared_folder
 from cohortlens.llm.leaks import find_leaks
 from cohortlens.llm.lines import without_shared_lines
 from cohortlens.llm.queries import mix_by_source
@@ -64,8 +65,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder. Intermediate tables stay in a new folder under spark.checkpoint.dir."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    shared = spark.conf.get("spark.checkpoint.dir")
-    scratch = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    scratch = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(path := f"{scratch}/{number}")
         docs = spark.read.parquet(path)

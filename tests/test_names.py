@@ -1,25 +1,31 @@
-from cohortlens.functions.names import classify_family
 from cohortlens.operators import roles as R
+from cohortlens.operators.marginals import slot_columns
 
+TABLES = {
+    "ed_attendances": "AttendanceId bigint, PatientHash string, ArrivalDateTime timestamp, DepartureDateTime timestamp, ArrivalMode string",
+    "inpatient_episodes": "EpisodeId bigint, SpellID bigint, AdmissionDate timestamp, DischargeDate timestamp, EpisodeStart timestamp, EpisodeEnd timestamp",
+    "msk_referrals": "ReferralId bigint, FirstMSKReferralDate string, FirstMSKDate date, LastMSKDate date, ReferralObservationCode string",
+    "practices": "PracticeCode string, ListSize int",
+}
 
-def test_family_of_typical_column_sets(spark):
-    # Typical column sets of each family of extract.
-    tables = {
-        "inpatient": spark.createDataFrame([(1, 2)], "SpellID bigint, EpisodeId bigint"),
-        "ed": spark.createDataFrame([("a", "b")], "ArrivalDateTime string, Departure string"),
-        "pathway": spark.createDataFrame([("a", "b", "c")], "FirstMSKReferralDate string, FirstMSKDate string, LastMSKDate string"),
-        "other": spark.createDataFrame([("a", 1.0)], "code string, amount double"),
-    }
-    got = {r["table"]: r["family"] for r in R.classify_tables(R.schema_columns(spark, tables)).collect()}
-    assert got == {"inpatient": "inpatient", "ed": "ed", "pathway": "pathway", "other": "generic"}
-    for name, df in tables.items():
-        assert classify_family(df.columns) == got[name]
-
-
-def test_bind_roles_first_match(spark):
-    tables = {"p": spark.createDataFrame([("a", "b", "c")], "FirstMSKReferralDate string, FirstMSKDate string, LastMSKDate string")}
-    got = {r["role"]: r["column"] for r in R.bind_roles(R.schema_columns(spark, tables)).collect()}
-    assert got["first_contact"] == "FirstMSKReferralDate"
-    assert got["referral_date"] == "FirstMSKReferralDate"
-    assert got["last_contact"] == "LastMSKDate"
-    assert got["arrival"] is None
+
+def _columns(spark):
+    return R.schema_columns(spark, {name: spark.createDataFrame([], schema) for name, schema in TABLES.items()})
+
+
+def test_families_of_the_extracts(spark):
+    got = {r["table"]: r["family"] for r in R.classify_tables(_columns(spark)).collect()}
+    assert got == {"ed_attendances": "ed", "inpatient_episodes": "inpatient", "msk_referrals": "pathway", "practices": "generic"}
+
+
+def test_roles_of_the_extracts(spark):
+    got = {(r["table"], r["role"]): r["column"] for r in R.bind_roles(_columns(spark)).collect()}
+    assert got["inpatient_episodes", "episode_end"] == "EpisodeEnd"
+    assert got["ed_attendances", "arrival"] == "ArrivalDateTime"
+    assert got["msk_referrals", "last_contact"] == "LastMSKDate"
+    assert got["practices", "arrival"] is None
+
+
+def test_numbered_slots():
+    columns = ["Diagnosis_1", "Diagnosis_12", "Procedure-2", "code3", "Procedure_1_desc", "Ward", "2024"]
+    assert slot_columns(columns) == [("Diagnosis_1", "Diagnosis", 1), ("Diagnosis_12", "Diagnosis", 12), ("Procedure-2", "Procedure", 2), ("code3", "code", 3)]

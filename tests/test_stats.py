@@ -57,18 +57,6 @@ def test_matches_pandas(spark, seed):
     assert list(got["wide"].keys())[1:] == list(STAT_COLUMNS)
 
 
-def test_ranked_path_equals_in_memory(spark):
-    rnd = random.Random(5)
-    rows = [("a", rnd.random() * 100) for _ in range(2000)] + [("b", float(rnd.randint(0, 9))) for _ in range(700)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    base = {r["g"]: r for r in describe(df, ["g"], "v").collect()}
-    ranked_groups = spark.createDataFrame([("a",), ("b",)], "g string")
-    ranked = {r["g"]: r for r in describe(df, ["g"], "v", ranked_groups=ranked_groups, partitions=7).collect()}
-    for g in ("a", "b"):
-        for k in STAT_COLUMNS:
-            assert _close(ranked[g][k], base[g][k]), (g, k)
-
-
 def test_cumulative_weights_match_running_sum(spark):
     rnd = random.Random(9)
     rows = [("k", float(rnd.randint(0, 300))) for _ in range(3000)] + [("m", float(rnd.randint(0, 5))) for _ in range(50)]
