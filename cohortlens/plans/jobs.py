@@ -21,6 +21,7 @@ from cohortlens.functions.shared import shared_folder
 from cohortlens.operators import approx as A
 from cohortlens.operators import catalog as C
 from cohortlens.operators import disclosure as X
+from cohortlens.operators import intake as I
 from cohortlens.operators import overlap as O
 from cohortlens.operators import roles as R
 from cohortlens.operators import views as V
@@ -423,3 +424,17 @@ def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_entity_overlap(spark: SparkSession, folder: str) -> DataFrame:
     p = profiler(spark, folder)
     return A.approx_entity_overlap(spark, p.x.tables, p.x.patient_keys)
+
+
+# ---- arrival and linkage of rows ---------------------------------------------------
+
+def load_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late attendance rows are loaded, per site and month."""
+    files = find_extract_files(spark, folder, tables=("ed_attendances",))
+    return I.load_delay_profile(read_extract(spark, files.paths["ed_attendances"]))
+
+
+def practice_linkage_qa(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether patients' practices are known, and where the known ones are."""
+    files = find_extract_files(spark, folder, tables=("patients", "practices"))
+    return I.practice_linkage_qa(*(read_extract(spark, files.paths[t]) for t in ("patients", "practices")))
