@@ -72,13 +72,17 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     known = known.withColumn("wanted", F.array_distinct(_shingles(F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0)))))
     known = known.select("template", "license", "span", "wanted", F.explode(F.array_distinct(_bands(F.col("wanted")))).alias("band"))
     spans = sorted({2 ** length.bit_length() for length in lengths.values()})
+    chosen = telling_words(templates, least)
     telling = F.lit(False)
-    for word in telling_words(templates, least):
+    for word in chosen:
         telling |= F.contains(F.lower("text"), F.lit(word))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE - 1), F.lit(1)), F.col("span"))
     windows = (
-        docs.where(telling).select("doc_id", _shingles(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("shingles"))
-        .select("doc_id", "shingles", F.explode(F.array(*map(F.lit, spans))).alias("span"))
-        .select("doc_id", "span", F.explode(F.transform(F.sequence(F.lit(1), F.size("shingles"), F.col("span")), lambda i: F.slice("shingles", i, F.col("span") * 2))).alias("held"))
+        docs.where(telling).select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("doc_id", "words", F.explode(F.array(*map(F.lit, spans))).alias("span"))
+        .select("doc_id", "span", F.explode(F.transform(starts, lambda i: F.slice("words", i, F.col("span") * 2 + (SHINGLE - 1)))).alias("words"))
+        .where(F.arrays_overlap("words", F.array(*map(F.lit, chosen))))
+        .select("doc_id", "span", _shingles(F.col("words")).alias("held"))
         .select("doc_id", "span", "held", F.explode(_bands(F.col("held"))).alias("band"))
     )
     # the templates are a short list that the caller states
