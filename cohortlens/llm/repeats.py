@@ -1,60 +1,186 @@
 """Removal of long byte strings that an earlier document already holds.
 
-Every string of `length` bytes in the corpus is a row with two 64-bit hashes. The smallest doc_id of each string is an aggregate that
-combines within tasks first, so that a passage that a third of all documents share costs one row per task.
+The strings of a corpus are sorted in two steps, as deep-shallow suffix sorting does. The shallow step brings together strings that agree
+in `ANCHOR` bytes: of all places in a string, the one whose bytes have the smallest hash is its anchor, so equal strings have equal anchors
+and neighbours mostly share one. Anchors that only one document holds leave the comparison at this point. The deep step takes the
+strings around each remaining anchor in order of doc_id and tells them apart with a blind trie, which compares every string in full
+with just one other.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.shared import checkpointed
+ANCHOR = 16
+BLOCK = 1 << 20
 
 
-def _spans(starts: np.ndarray | None, length: int) -> list[tuple[int, int]]:
-    """Merged (start, end) of the strings that begin at the given bytes."""
-    if starts is None or not len(starts):
-        return []
-    starts = np.sort(starts)
-    breaks = np.flatnonzero(np.diff(starts) > length) + 1
-    return [(int(part[0]), int(part[-1]) + length) for part in np.split(starts, breaks)]
+def _hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ANCHOR bytes from each place on."""
+    found, factor, width = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
+    while width < ANCHOR:
+        found, factor, width = found[:-width] * factor + found[width:], factor * factor, 2 * width
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xD6E8FEB86659FD93)
+    return found ^ (found >> np.uint64(32))
+
+
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings of `length` bytes that share an anchor: first start, last start + 1 and the anchor's hash."""
+    parts = []
+    for base in range(0, len(data) - length + 1, BLOCK):
+        hashes = _hashes(np.frombuffer(data, np.uint8, min(BLOCK + length - 1, len(data) - base), base))
+        place = np.uint64(2 * BLOCK - 1)
+        least, width, windows = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), 1, length - ANCHOR + 1
+        while width < windows:
+            step = min(width, windows - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        at = (least & place).astype(np.int64)
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
+        parts.append((base + starts, base + np.append(starts[1:], len(at)), hashes[at[starts]].view(np.int64)))
+    return tuple(np.concatenate(column) for column in zip(*parts)) if parts else (np.empty(0, np.int64),) * 3
+
+
+class BlindTrie:
+    """Strings of equal length, each with the document that brought it first. Inner nodes hold only the byte at which their strings part."""
+
+    def __init__(self) -> None:
+        self.root = None
+
+    def first(self, string: bytes, doc_id: int) -> int:
+        """The document that brought the string first, which is this one if it is new."""
+        if self.root is None:
+            self.root = (string, doc_id)
+            return doc_id
+        node = self.root
+        while isinstance(node, list):
+            node = node[1].get(string[node[0]]) or next(iter(node[1].values()))
+        if node[0] == string:
+            return node[1]
+        apart = int.from_bytes(node[0]) ^ int.from_bytes(string)
+        depth, other = len(string) - (apart.bit_length() + 7) // 8, node[0]
+        above, node = None, self.root
+        while isinstance(node, list) and node[0] < depth:
+            above, node = node, node[1][string[node[0]]]
+        if isinstance(node, list) and node[0] == depth:
+            node[1][string[depth]] = (string, doc_id)
+            return doc_id
+        branch = [depth, {other[depth]: node, string[depth]: (string, doc_id)}]
+        if above:
+            above[1][string[above[0]]] = branch
+        else:
+            self.root = branch
+        return doc_id
+
+
+class _Group:
+    """The surroundings of one anchor, seen in order of doc_id."""
+
+    def __init__(self, length: int) -> None:
+        self.length, self.seen, self.waiting, self.trie = length, {}, [], BlindTrie()
+
+    def repeated(self, around: bytes, doc_id: int) -> list[tuple[int, int]]:
+        """Runs (first, last + 1) of strings that a smaller doc_id holds. Strings enter the trie once two surroundings differ."""
+        count = len(around) - self.length + 1
+        if self.seen.setdefault(around, doc_id) < doc_id:
+            return [(0, count)]
+        if len(self.seen) == 1:
+            self.waiting = [(around, doc_id)]
+            return []
+        for text, first in self.waiting:
+            for at in range(len(text) - self.length + 1):
+                self.trie.first(text[at : at + self.length], first)
+        self.waiting, runs = [], []
+        for at in range(count):
+            if self.trie.first(around[at : at + self.length], doc_id) < doc_id:
+                if runs and runs[-1][1] == at:
+                    runs[-1] = (runs[-1][0], at + 1)
+                else:
+                    runs.append((at, at + 1))
+        return runs
+
+
+def _surroundings(length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, digest, data, wanted in zip(*(batch[name] for name in ("doc_id", "digest", "data", "anchors"))):
+                if not wanted.is_valid:
+                    continue
+                text = data.as_py()
+                starts, stops, found = anchors(text, length)
+                keep = np.isin(found, wanted.values.to_numpy())
+                starts, stops, found = starts[keep], stops[keep], found[keep]
+                around = [text[a : b + length - 1] for a, b in zip(starts.tolist(), stops.tolist())]
+                same = [np.full(len(starts), value.as_py(), np.int64) for value in (doc_id, digest)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*same, found, starts)), pa.array(around, pa.binary())], ["doc_id", "digest", "anchor", "at", "around"])
+
+    return cut
+
+
+def _repeated(length: int):
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, group = None, None
+        for batch in batches:
+            out = []
+            for doc_id, digest, anchor, at, around in zip(*(column.to_pylist() for column in batch.columns)):
+                if anchor != current:
+                    current, group = anchor, _Group(length)
+                out += [(doc_id, digest, at + a, at + b + length - 1) for a, b in group.repeated(around, doc_id)]
+            columns = zip(*out) if out else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "digest", "start", "stop"])
+
+    return judge
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(stop, out[-1][1]))
+        else:
+            out.append((start, stop))
+    return out
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """One row per row of docs: doc_id, n_bytes, n_removed, n_spans, kept (the remaining bytes) and kept_sha256.
 
-    A byte goes if a string of `length` bytes over it also starts in a document with a smaller doc_id. Strings are judged on the
-    texts as they came and never cross documents. Null texts are empty. Rows with a null doc_id are neither
+    A byte goes if a string of `length` bytes (more than ANCHOR) over it also starts in a document with a smaller doc_id. Strings are
+    judged on the texts as they came and never cross documents. Null texts are empty. Rows with a null doc_id are neither
     earlier nor later than others and stay whole.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", data.alias("data")).withColumn("digest", F.xxhash64("data"))
-    long_enough = rows.where("doc_id is not null").where(F.octet_length("data") >= length)
-    strings = long_enough.select("doc_id", "digest", "data", F.explode(F.sequence(F.lit(1), F.octet_length("data") - (length - 1))).alias("at"))
-    piece = F.substring("data", F.col("at"), F.lit(length))
-    strings = strings.select("doc_id", "digest", (F.col("at") - 1).alias("at"), F.xxhash64(piece).alias("h1"), F.xxhash64(piece, F.lit(1)).alias("h2"))
-    shared = (
-        strings.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("h1", "h2", "first").transform(checkpointed)
-    )
-    starts = strings.join(shared, ["h1", "h2"]).where("doc_id > first").groupBy("doc_id", "digest").agg(F.collect_set("at").alias("starts"))
+    texts = docs.select("doc_id", data.alias("data"), F.xxhash64(data).alias("digest"))
+
+    @F.pandas_udf("array<long>")
+    def held(data: pd.Series) -> pd.Series:
+        return data.map(lambda text: np.unique(anchors(text, length)[2]))
+
+    places = texts.where("doc_id is not null").select("doc_id", F.explode(held("data")).alias("anchor")).repartition("anchor")
+    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor")
+    wanted = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    around = texts.join(wanted, "doc_id", "left").mapInArrow(_surroundings(length), "doc_id long, digest long, anchor long, at long, around binary")
+    sorted_around = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    spans = sorted_around.mapInArrow(_repeated(length), "doc_id long, digest long, start long, stop long")
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "stop")).alias("spans"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary, kept_sha256 string")
-    def cut(data: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(data: pd.Series, digest: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
-        for value, at in zip(data, starts, strict=True):
-            spans = _spans(at, length)
-            kept, end = [], 0
-            for start, stop in spans:
-                kept.append(value[end:start])
-                end = stop
-            rest = b"".join([*kept, value[end:]])
-            out.append((len(value) - len(rest), len(spans), rest, hashlib.sha256(rest).hexdigest()))
+        for text, own, found in zip(data, digest, spans, strict=True):
+            gone = _merged([(s["start"], s["stop"]) for s in found if s["digest"] == own] if found is not None else [])
+            ends = [0, *(stop for _, stop in gone)]
+            rest = b"".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in gone), len(text)]))
+            out.append((len(text) - len(rest), len(gone), rest, hashlib.sha256(rest).hexdigest()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return rows.join(starts, ["doc_id", "digest"], "left").select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "starts").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    found = texts.join(spans, "doc_id", "left").select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "digest", "spans").alias("cut"))
+    return found.select("doc_id", "n_bytes", "cut.*")

@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from cohortlens.llm import repeats
 from cohortlens.llm.repeats import without_repeats
 
 
@@ -31,3 +34,17 @@ def test_bytes_go_as_a_plain_search_says(corpus):
     got = without_repeats(corpus(rows), 20).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert sorted(((*r[:4], bytes(r[4])) for r in got), key=str) == _expected(rows, 20)
     assert without_repeats(corpus([])).count() == 0
+
+
+def test_long_texts_have_the_same_anchors_in_every_block(monkeypatch):
+    random.seed(3)
+    text = "".join(random.choices("ab", k=700)).encode() + b"c" * 200
+
+    def of_each_start() -> list[int]:
+        starts, stops, found = repeats.anchors(text, 40)
+        return np.repeat(found, stops - starts).tolist()
+
+    whole = of_each_start()
+    monkeypatch.setattr(repeats, "BLOCK", 64)
+    assert len(whole) == len(text) - 39
+    assert of_each_start() == whole
