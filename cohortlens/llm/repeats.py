@@ -4,7 +4,7 @@ The strings of a corpus are sorted in two steps, as deep-shallow suffix sorting
 in `ANCHOR` bytes: of all places in a string, the one whose bytes have the smallest hash is its anchor, so equal strings have equal anchors
 and neighbours mostly share one. Anchors that only one document holds leave the comparison at this point. The deep step takes the
 strings around each remaining anchor in order of doc_id and tells them apart with a blind trie, which compares every string in full
-with just one other.
+with just one other. Copies of a whole earlier text go without a comparison of their strings.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ BLOCK = 1 << 20
 
 def _hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ANCHOR bytes from each place on."""
-    found, factor, width = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
+    found, factor, width = data.astype(np.uint64) + np.uint64(1), np.array([0x9E3779B97F4A7C15], np.uint64), 1
     while width < ANCHOR:
         found, factor, width = found[:-width] * factor + found[width:], factor * factor, 2 * width
     found ^= found >> np.uint64(32)
@@ -110,16 +110,21 @@ class _Group:
 def _surroundings(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, digest, data, wanted in zip(*(batch[name] for name in ("doc_id", "digest", "data", "anchors"))):
-                if not wanted.is_valid:
+            for doc_id, digest, data, wanted, copies in zip(*(batch[name] for name in ("doc_id", "digest", "data", "anchors", "copies"))):
+                if not wanted.is_valid or copies.is_valid and digest.as_py() in copies.as_py():
                     continue
                 text = data.as_py()
                 starts, stops, found = anchors(text, length)
                 keep = np.isin(found, wanted.values.to_numpy())
-                starts, stops, found = starts[keep], stops[keep], found[keep]
-                around = [text[a : b + length - 1] for a, b in zip(starts.tolist(), stops.tolist())]
-                same = [np.full(len(starts), value.as_py(), np.int64) for value in (doc_id, digest)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (*same, found, starts)), pa.array(around, pa.binary())], ["doc_id", "digest", "anchor", "at", "around"])
+                places: dict[tuple[int, bytes], list[int]] = {}
+                for start, stop, anchor in zip(starts[keep].tolist(), stops[keep].tolist(), found[keep].tolist()):
+                    places.setdefault((anchor, text[start : stop + length - 1]), []).append(start)
+                if not places:
+                    continue
+                same = [pa.array(np.full(len(places), value.as_py(), np.int64)) for value in (doc_id, digest)]
+                kept, around = zip(*places)
+                columns = [*same, pa.array(kept, pa.int64()), pa.array(places.values(), pa.list_(pa.int32())), pa.array(around, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "anchor", "places", "around"])
 
     return cut
 
@@ -129,10 +134,11 @@ def _repeated(length: int):
         current, group = None, None
         for batch in batches:
             out = []
-            for doc_id, digest, anchor, at, around in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, digest, anchor, places, around in zip(*(column.to_pylist() for column in batch.columns)):
                 if anchor != current:
                     current, group = anchor, _Group(length)
-                out += [(doc_id, digest, at + a, at + b + length - 1) for a, b in group.repeated(around, doc_id)]
+                for start, stop in group.repeated(around, doc_id):
+                    out += [(doc_id, digest, at + start, at + stop + length - 1) for at in places]
             columns = zip(*out) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "digest", "start", "stop"])
 
@@ -167,9 +173,13 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     places = texts.where("doc_id is not null").select("doc_id", F.explode(held("data")).alias("anchor")).repartition("anchor")
     shared = places.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor")
     wanted = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    around = texts.join(wanted, "doc_id", "left").mapInArrow(_surroundings(length), "doc_id long, digest long, anchor long, at long, around binary")
+    sizes = texts.where("doc_id is not null").select("doc_id", "digest", F.octet_length("data").cast("long").alias("stop")).where(F.col("stop") >= length)
+    copies = sizes.join(sizes.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").where("doc_id > first")
+    wanted = wanted.join(copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copies")), "doc_id", "left")
+    around = texts.join(wanted, "doc_id", "left").mapInArrow(_surroundings(length), "doc_id long, digest long, anchor long, places array<int>, around binary")
     sorted_around = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     spans = sorted_around.mapInArrow(_repeated(length), "doc_id long, digest long, start long, stop long")
+    spans = spans.union(copies.select("doc_id", "digest", F.lit(0).cast("long"), "stop"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "stop")).alias("spans"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary, kept_sha256 string")
