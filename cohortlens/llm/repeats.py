@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 
 ANCHOR = 16
 BLOCK = 1 << 20
+ANY = 0  # in place of a text's digest where its doc_id has no other text
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ANCHOR bytes from each place on."""
+    """A 48-bit hash of the ANCHOR bytes from each place on. Anchors with equal hashes only cost a comparison."""
     found, factor, width = data.astype(np.uint64) + np.uint64(1), np.array([0x9E3779B97F4A7C15], np.uint64), 1
     while width < ANCHOR:
         found, factor, width = found[:-width] * factor + found[width:], factor * factor, 2 * width
     found ^= found >> np.uint64(32)
     found *= np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(32))
+    return found >> np.uint64(16)
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,7 +39,7 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for base in range(0, len(data) - length + 1, BLOCK):
         hashes = _hashes(np.frombuffer(data, np.uint8, min(BLOCK + length - 1, len(data) - base), base))
         place = np.uint64(2 * BLOCK - 1)
-        least, width, windows = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), 1, length - ANCHOR + 1
+        least, width, windows = (hashes << np.uint64(21) & ~place) | np.arange(len(hashes), dtype=np.uint64), 1, length - ANCHOR + 1
         while width < windows:
             step = min(width, windows - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -110,21 +111,27 @@ class _Group:
 def _surroundings(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, digest, data, wanted, copies in zip(*(batch[name] for name in ("doc_id", "digest", "data", "anchors", "copies"))):
-                if not wanted.is_valid or copies.is_valid and digest.as_py() in copies.as_py():
+            for doc_id, digest, data, wanted, copies, several in zip(*(batch[name] for name in ("doc_id", "digest", "data", "anchors", "copies", "several"))):
+                if not wanted.is_valid or digest.as_py() in copies.as_py():
                     continue
                 text = data.as_py()
                 starts, stops, found = anchors(text, length)
-                keep = np.isin(found, wanted.values.to_numpy())
+                keep = np.isin(found.astype(np.int32), wanted.values.to_numpy())
                 places: dict[tuple[int, bytes], list[int]] = {}
                 for start, stop, anchor in zip(starts[keep].tolist(), stops[keep].tolist(), found[keep].tolist()):
                     places.setdefault((anchor, text[start : stop + length - 1]), []).append(start)
                 if not places:
                     continue
-                same = [pa.array(np.full(len(places), value.as_py(), np.int64)) for value in (doc_id, digest)]
                 kept, around = zip(*places)
-                columns = [*same, pa.array(kept, pa.int64()), pa.array(places.values(), pa.list_(pa.int32())), pa.array(around, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "anchor", "places", "around"])
+                columns = [
+                    pa.array([doc_id.as_py()] * len(places), pa.int64()),
+                    pa.array([digest.as_py() if several.as_py() else ANY] * len(places), pa.int64()),
+                    pa.array(kept, pa.int64()),
+                    pa.array([at[0] for at in places.values()], pa.int64()),
+                    pa.array([at[1:] or None for at in places.values()], pa.list_(pa.int64())),
+                    pa.array(around, pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "anchor", "place", "more", "around"])
 
     return cut
 
@@ -134,11 +141,11 @@ def _repeated(length: int):
         current, group = None, None
         for batch in batches:
             out = []
-            for doc_id, digest, anchor, places, around in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, digest, anchor, place, more, around in zip(*(column.to_pylist() for column in batch.columns)):
                 if anchor != current:
                     current, group = anchor, _Group(length)
                 for start, stop in group.repeated(around, doc_id):
-                    out += [(doc_id, digest, at + start, at + stop + length - 1) for at in places]
+                    out += [(doc_id, digest, at + start, at + stop + length - 1) for at in (place, *(more or ()))]
             columns = zip(*out) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "digest", "start", "stop"])
 
@@ -172,21 +179,25 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     places = texts.where("doc_id is not null").select("doc_id", F.explode(held("data")).alias("anchor")).repartition("anchor")
     shared = places.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor")
-    wanted = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    sizes = texts.where("doc_id is not null").select("doc_id", "digest", F.octet_length("data").cast("long").alias("stop")).where(F.col("stop") >= length)
-    copies = sizes.join(sizes.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").where("doc_id > first")
-    wanted = wanted.join(copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copies")), "doc_id", "left")
-    around = texts.join(wanted, "doc_id", "left").mapInArrow(_surroundings(length), "doc_id long, digest long, anchor long, places array<int>, around binary")
+    low = F.col("anchor").bitwiseAND(0xFFFFFFFF)
+    low = F.when(low < 1 << 31, low).otherwise(low - (1 << 32)).cast("int")
+    wanted = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(low).alias("anchors"))
+    sizes = texts.where("doc_id is not null").select("doc_id", "digest", F.octet_length("data").cast("long").alias("stop"))
+    sizes = sizes.join(sizes.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
+    copied = (F.col("doc_id") > F.col("first")) & (F.col("stop") >= length)
+    versions = sizes.groupBy("doc_id").agg(F.collect_set(F.when(copied, F.col("digest"))).alias("copies"), (F.min("digest") < F.max("digest")).alias("several"))
+    wanted = wanted.join(versions, "doc_id")
+    around = texts.join(wanted, "doc_id", "left").mapInArrow(_surroundings(length), "doc_id long, digest long, anchor long, place long, more array<long>, around binary")
     sorted_around = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     spans = sorted_around.mapInArrow(_repeated(length), "doc_id long, digest long, start long, stop long")
-    spans = spans.union(copies.select("doc_id", "digest", F.lit(0).cast("long"), "stop"))
+    spans = spans.union(sizes.where(copied).select("doc_id", "digest", F.lit(0).cast("long"), "stop"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "stop")).alias("spans"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary, kept_sha256 string")
     def cut(data: pd.Series, digest: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, own, found in zip(data, digest, spans, strict=True):
-            gone = _merged([(s["start"], s["stop"]) for s in found if s["digest"] == own] if found is not None else [])
+            gone = _merged([(s["start"], s["stop"]) for s in found if s["digest"] in (ANY, own)] if found is not None else [])
             ends = [0, *(stop for _, stop in gone)]
             rest = b"".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in gone), len(text)]))
             out.append((len(text) - len(rest), len(gone), rest, hashlib.sha256(rest).hexdigest()))
