@@ -438,3 +438,17 @@ def practice_linkage_qa(spark: SparkSession, folder: str) -> DataFrame:
     """Whether patients' practices are known, and where the known ones are."""
     files = find_extract_files(spark, folder, tables=("patients", "practices"))
     return I.practice_linkage_qa(*(read_extract(spark, files.paths[t]) for t in ("patients", "practices")))
+
+
+def resubmission_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each attendance was submitted and which columns changed from the first to the last time."""
+    files = find_extract_files(spark, folder, tables=("ed_attendances",))
+    return I.resubmission_profile(read_extract(spark, files.paths["ed_attendances"]))
+
+
+def patient_demographics_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Age, sex and deprivation of the patients in each event table."""
+    events = ("ed_attendances", "inpatient_episodes", "msk_referrals", "observations")
+    files = find_extract_files(spark, folder, tables=(*events, "patients"))
+    frames = {name: read_extract(spark, files.paths[name]) for name in (*events, "patients")}
+    return I.patient_demographics_profile({name: frames[name] for name in events}, frames["patients"])
