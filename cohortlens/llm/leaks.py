@@ -1,10 +1,9 @@
 """Benchmark passages in documents, found by edit distance.
 
-A random walk (the CGK embedding) turns a window of text into a string in which edits become few changed places: it repeats or
-passes over characters as a random bit for step and character says, so two windows fall back into step after an edit.
-Sampled places of that string form a hash key; several walks and samples raise the recall. Documents are cut into windows
-side by side and benchmark items into windows at every offset. A window has at most half the length of the items it
-serves, so each passage holds at least one whole window. What meets in a key is then aligned exactly.
+Each item is cut into pieces side by side, so short that a passage within the edit limit can't hold two edits in each of them:
+some piece has one edit at most. Two pieces one edit apart agree once a character is left out, so documents are searched at every
+place for the pieces with each character left out in turn. What meets is aligned first with a few neighbouring pieces, which have a
+limit of their own by the same count, and then with the whole item. No passage within the limit is lost, wherever its edits lie.
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ class LeakParams:
 
     min_similarity: float = 0.8
     min_chars: int = 20
-    walks: int = 4
-    places: int = 12
-    longest_window: int = 32
     block_chars: int = 2_000_000
-    seed: int = 7
+
+
+LONGEST_PIECE, FILTER_BITS = 9, 20
+FACTORS = np.random.default_rng(7).integers(1 << 31, 1 << 32, LONGEST_PIECE, np.uint32) | np.uint32(1)
 
 
 def _folded(text: str) -> str:
@@ -40,26 +39,17 @@ def _codes(folded: str) -> np.ndarray:
     return np.frombuffer(folded.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _keys(windows: np.ndarray, params: LeakParams) -> np.ndarray:
-    """One key per walk and window, from windows of equal length (rows)."""
-    count, size = windows.shape
-    steps = size + size // 2
-    chars = np.zeros((steps + 1, count), np.uint8)  # a walk that leaves its window reads zeros
-    chars[:size] = ((windows * np.uint32(2654435761)) >> np.uint32(24)).T
-    chars = chars.ravel()
-    random = np.random.default_rng(params.seed)
-    keys = np.zeros((params.walks, count), np.uint64)
-    for walk in range(params.walks):
-        moves = random.integers(0, 2, (steps, 256)) * count
-        sampled = set(random.choice(steps, min(params.places, steps), replace=False).tolist())
-        at = np.arange(count)
-        for step in range(max(sampled) + 1):
-            now = chars.take(at)
-            if step in sampled:
-                keys[walk] = (keys[walk] ^ now) * np.uint64(0x9E3779B97F4A7C15)
-                keys[walk] ^= keys[walk] >> np.uint64(29)
-            at += moves[step].take(now)
-    return keys
+def _keys(codes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Keys of the `size` characters from each place on, without the first of them, then without the second, and so on."""
+    count = max(0, len(codes) - size + 1)
+    keys = np.zeros(count, np.uint32)
+    for i in range(1, size):
+        keys += codes[i : i + count] * FACTORS[i - 1]
+    yield keys
+    steps = codes[:-1] - codes[1:]
+    for i in range(size - 1):
+        keys = keys + steps[i : i + count] * FACTORS[i]
+        yield keys
 
 
 def edits_inside(item: str, text: str) -> tuple[int, int]:
@@ -83,60 +73,135 @@ def edits_inside(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+class _Pieces:
+    """Pieces of one size, in groups of neighbours that fit a machine word."""
+
+    def __init__(self, size: int, texts: dict[int, str]):
+        self.size = size
+        keys, groups, offsets = [], [], []
+        self.owner, self.start, self.length, self.limit, self.wider, masks = [], [], [], [], [], []
+
+        def add(n: int, codes: np.ndarray, part: np.ndarray, wider: int) -> int:
+            low, chars = int(part[0]) * size, len(part) * size
+            bits = np.uint64(1) << np.arange(64 - chars, 64, dtype=np.uint64)
+            mask = np.full(64, (1 << 64 - chars) - 1, np.uint64)  # characters that share a column only make this alignment more lenient
+            np.bitwise_or.at(mask, codes[low : low + chars] & 63, bits)
+            masks.append(mask)
+            for values, value in ((self.owner, n), (self.start, low), (self.length, chars), (self.limit, 2 * len(part) - 1), (self.wider, wider)):
+                values.append(value)
+            return len(masks) - 1
+
+        for n, text in texts.items():
+            codes = _codes(text)
+            count = len(text) // size
+            left_out = [k[: count * size : size] for k in _keys(codes, size)]
+            for part in np.array_split(np.arange(count), max(1, count // 4)):
+                wider = add(n, codes, part, -1)
+                for few in np.array_split(part, max(1, len(part) // 2)):
+                    group = add(n, codes, few, wider)
+                    for k in left_out:
+                        keys.append(k[few])
+                        groups.append(np.full(len(few), group))
+                        offsets.append((few - few[0]) * size)
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.groups, self.offsets = keys[order], np.concatenate(groups)[order], np.concatenate(offsets)[order]
+        self.owner, self.start, self.length, self.limit, self.wider = map(np.array, (self.owner, self.start, self.length, self.limit, self.wider))
+        self.masks = np.concatenate(masks)
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[keys >> np.uint32(32 - FILTER_BITS)] = True
+
+    def near(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and the places, to within their edits, where they may start in codes."""
+        columns = (codes & 63).astype(np.int64)
+        for low in range(0, len(codes), 1 << 16):
+            met = []
+            for keys in _keys(codes[low : low + (1 << 16) + self.size - 1], self.size):
+                at = np.flatnonzero(self.filter.take(keys >> np.uint32(32 - FILTER_BITS), mode="clip"))
+                wanted = keys[at]
+                first = np.searchsorted(self.keys, wanted)
+                real = self.keys.take(first, mode="clip") == wanted
+                at, first, wanted = at[real], first[real], wanted[real]
+                count = np.searchsorted(self.keys, wanted, "right") - first
+                hit = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+                met.append(self.groups[hit] << 40 | np.repeat(at, count) + low - self.offsets[hit] + 64)
+            met = np.unique(np.concatenate(met))
+            group, place = self._kept(columns, met >> 40, (met & (1 << 40) - 1) - 64)
+            wider = self.wider[group]
+            group, place = self._kept(columns, wider, place - self.start[group] + self.start[wider])
+            yield self.owner[group], place - self.start[group]
+
+    def _kept(self, columns: np.ndarray, groups: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The groups, with their places, that lie there within their limits."""
+        kept = [np.zeros(0, bool)]
+        for low in range(0, len(groups), 1 << 12):
+            group, place = groups[low : low + (1 << 12)], places[low : low + (1 << 12)]
+            kept.append(self._edits(columns, group, place) <= self.limit[group])
+        kept = np.concatenate(kept)
+        return groups[kept], places[kept]
+
+    def _edits(self, columns: np.ndarray, group: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The fewest edits from each group to some part of the text around its place, or fewer: edits_inside for many at once."""
+        slack, edits, one = self.limit[group] + 1, self.length[group], np.uint64(1)
+        best, row, at = edits.copy(), group * 64, place - slack
+        # items end at the highest bit; the bits below them match everything
+        up, down = ~np.uint64(0) << (64 - edits).astype(np.uint64), np.zeros(len(group), np.uint64)
+        for _ in range(int((edits + 3 * slack).max())):
+            equal = self.masks.take(row + columns.take(at, mode="clip"), mode="clip")
+            at += 1
+            vertical = equal | down
+            cross = (((equal & up) + up) ^ up) | equal
+            more, less = down | ~(cross | up), up & cross
+            edits = edits - (more.view(np.int64) >> 63) + (less.view(np.int64) >> 63)
+            np.minimum(best, edits, out=best)
+            more <<= one
+            less <<= one
+            up, down = less | ~(vertical | more), more & vertical
+        return best
+
+
 class LeakIndex:
-    """Keys of all windows of a block of benchmark items."""
+    """Pieces of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], params: LeakParams):
-        self.params = params
-        items = [(i, folded) for i, text in items if len(folded := _folded(text)) >= params.min_chars]
+        items = [(i, folded) for i, text in items if len(folded := _folded(text)) >= max(1, params.min_chars)]
         self.ids, self.texts = [i for i, _ in items], [text for _, text in items]
-        by_size: dict[int, list[int]] = {}
-        for n, text in enumerate(self.texts):
-            by_size.setdefault(min(params.longest_window, 1 << max(0, len(text).bit_length() - 2)), []).append(n)
-        self.tables = {}
-        for size, numbers in by_size.items():
-            codes = [_codes(self.texts[n]) for n in numbers]
-            windows = [np.lib.stride_tricks.sliding_window_view(c, size) for c in codes]
-            owner = np.concatenate([np.full(len(w), n) for n, w in zip(numbers, windows, strict=True)])
-            offset = np.concatenate([np.arange(len(w)) for w in windows])
-            tables = []
-            for keys in _keys(np.concatenate(windows), params):
-                order = np.argsort(keys, kind="stable")
-                tables.append((keys[order], owner[order], offset[order]))
-            self.tables[size] = tables
+        self.slack = [int((1 - params.min_similarity) * len(text) + 1e-9) for text in self.texts]
+        by_size: dict[int, dict[int, str]] = {}
+        for n, (text, slack) in enumerate(zip(self.texts, self.slack, strict=True)):
+            by_size.setdefault(min(LONGEST_PIECE, max(1, len(text) // (slack // 2 + 1))), {})[n] = text
+        self.pieces = [_Pieces(size, texts) for size, texts in by_size.items()]
 
     def find(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
         """For each text the items it holds: (item id, edits, end of the passage in the folded text), one per item."""
         folded = [_folded(text) for text in texts]
-        codes = [_codes(text) for text in folded]
+        starts = np.cumsum([0, *(len(text) + 1 for text in folded)])
+        codes = _codes("\n".join([*folded, ""]))
         near: list[dict[int, set[int]]] = [{} for _ in texts]
-        for size, tables in self.tables.items():
-            cuts = [len(c) // size for c in codes]
-            if not sum(cuts):
-                continue
-            windows = np.concatenate([c[: n * size] for c, n in zip(codes, cuts, strict=True)]).reshape(-1, size)
-            owner = np.repeat(np.arange(len(texts)), cuts)
-            start = (np.arange(len(owner)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * size
-            for low in range(0, len(windows), 1 << 14):
-                for keys, (known, items, offsets) in zip(_keys(windows[low : low + (1 << 14)], self.params), tables, strict=True):
-                    first, last = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
-                    for w in np.flatnonzero(last > first):
-                        for hit in range(first[w], last[w]):
-                            near[owner[low + w]].setdefault(int(items[hit]), set()).add(int(start[low + w] - offsets[hit]))
+        for pieces in self.pieces:
+            for items, places in pieces.near(codes):
+                for item, place in zip(items.tolist(), places.tolist(), strict=True):
+                    # near an edge the place may lie in the text before
+                    reach = self.slack[item] + 1
+                    first, last = np.searchsorted(starts, (max(0, place - reach), place + reach), "right")
+                    for n in range(first - 1, min(last, len(texts))):
+                        near[n].setdefault(item, set()).add(place - int(starts[n]))
         return [self._aligned(text, found) for text, found in zip(folded, near, strict=True)]
 
     def _aligned(self, text: str, near: dict[int, set[int]]) -> list[tuple[int, int, int]]:
         found = []
         for n, places in sorted(near.items()):
-            item = self.texts[n]
-            slack = int((1 - self.params.min_similarity) * len(item) + 1e-9)
-            best, until = None, -1
+            item, slack = self.texts[n], self.slack[n]
+            stretches: list[list[int]] = []
             for place in sorted(places):
-                if place <= until:
-                    continue
-                low = max(0, place - slack)
-                until = place + slack  # places up to here lie within the stretch that is aligned now
-                edits, end = edits_inside(item, text[low : place + len(item) + 3 * slack])
+                low, high = max(0, place - slack - 1), min(len(text), place + len(item) + 2 * slack + 1)
+                if stretches and low <= stretches[-1][1]:
+                    stretches[-1][1] = max(high, stretches[-1][1])
+                elif low < high:
+                    stretches.append([low, high])
+            best = None
+            for low, high in stretches:
+                edits, end = edits_inside(item, text[low:high])
                 if edits <= slack and (best is None or edits < best[0]):
                     best = (edits, low + end)
             if best:

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortlens.llm.leaks import edits_inside, find_leaks
+from cohortlens.llm.leaks import LeakIndex, LeakParams, edits_inside, find_leaks
 
 
 @settings(max_examples=200, deadline=None)
@@ -44,6 +45,22 @@ def test_copied_and_edited_items_are_found_and_others_not(corpus, spark):
     assert len(expected & got) >= 38
 
 
+@pytest.mark.parametrize("every", [10, 7, 5])
+@pytest.mark.parametrize("evenly", [True, False])
+def test_all_passages_within_the_limit_are_found(every, evenly):
+    random.seed(every)
+    items = [(i, _sentence(100)[: random.choice((20, 33, 64, 100, 250))].strip().ljust(20, "x")) for i in range(100)]
+    texts, expected = [], []
+    for i, item in items:  # made-up edits
+        edited = "".join(random.choice((c + "x", "", "q")) if (j % every == every - 1 if evenly else random.random() < 1 / every) else c for j, c in enumerate(item))
+        texts.append(" ".join(f"{_sentence(i % 3 * 20)} {edited} {_sentence(i % 4 * 20)}".split()))
+        edits, _ = edits_inside(item, texts[-1])
+        expected.append((i, edits) if edits <= len(item) // 5 else None)
+    found = LeakIndex(items, LeakParams()).find(texts)
+    assert sum(e is not None for e in expected) >= 40
+    assert all(e is None or e in [(i, edits) for i, edits, _ in leaks] for e, leaks in zip(expected, found, strict=True))
+
+
 def test_empty_benchmark_finds_nothing(corpus, spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert [r["leaks"] for r in find_leaks(corpus([(1, "text")]), empty).collect()] == [[]]
