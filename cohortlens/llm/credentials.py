@@ -1,8 +1,8 @@
 """Credentials in documents, told apart from copied examples by who holds them.
 
 Patterns find candidates in every text. Their hashes are then summed up over the corpus by owner (the document's source) and
-document: an example from a manual turns up with many owners, a live credential with one or few. Everything is built from
-Spark's own functions.
+document: an example from a manual turns up with many owners or in many documents of one, a live credential with few owners in few
+documents. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0),
 }
 LEAST_ASSIGNED = 12
-#: Long tokens without a telling word beside them; they count only with upper and lower case, a digit and few owners.
+#: Long tokens without a telling word beside them; they count only with upper and lower case, a digit and few holders.
 LONE = ("lone", r"[A-Za-z0-9_-]{24,}")
 
 
@@ -50,11 +50,12 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def find_credentials(docs: DataFrame, few_owners: int = 2) -> DataFrame:
+def find_credentials(docs: DataFrame, few_owners: int = 2, few_documents: int = 5) -> DataFrame:
     """One row per row of docs: doc_id, base and spans (arrays sorted by start), n_live and n_copied.
 
-    base has the matches of KINDS; spans adds lone tokens that at most few_owners sources hold. n_live counts spans whose value at
-    most few_owners sources hold, n_copied the others. Sources that are null count as one owner. Null texts have no spans.
+    A value is live if at most few_owners sources and at most few_documents documents hold it. base has the matches of KINDS; spans
+    adds live lone tokens. n_live counts spans with a live value, n_copied the others. Sources that are null count as one owner,
+    rows without a doc_id as a document each. Null texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[_spans(text, kind, pattern, group, LEAST_ASSIGNED if kind == "assign" else 0) for kind, (pattern, group) in KINDS.items()])
@@ -63,12 +64,13 @@ def find_credentials(docs: DataFrame, few_owners: int = 2) -> DataFrame:
         .select("doc_id", "source", "base", _lone(text, F.col("base")).alias("lone"), F.monotonically_increasing_id().alias("row"))
         .transform(checkpointed)
     )
-    spans = found.select("row", "source", F.explode(F.concat("base", "lone")).alias("span")).withColumn("hash", F.sha2(F.col("span.value"), 256))
+    spans = found.select("row", "source", "doc_id", F.explode(F.concat("base", "lone")).alias("span")).withColumn("hash", F.sha2(F.col("span.value"), 256))
     owners = (
-        spans.groupBy("hash", F.coalesce("source", F.lit("")).alias("owner")).agg(F.lit(1).alias("one"))
-        .groupBy("hash").agg(F.count("*").alias("owners")).transform(checkpointed)
+        spans.groupBy("hash", F.coalesce("source", F.lit("")).alias("owner"), "doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("unnamed")).agg(F.lit(1).alias("one"))
+        .groupBy("hash", "owner").agg(F.count("*").alias("documents"))
+        .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents")).transform(checkpointed)
     )
-    judged = spans.join(owners, "hash").withColumn("live", F.col("owners") <= few_owners).where("live or span.kind <> 'lone'")
+    judged = spans.join(owners, "hash").withColumn("live", (F.col("owners") <= few_owners) & (F.col("documents") <= few_documents)).where("live or span.kind <> 'lone'")
     by_row = judged.groupBy("row").agg(
         F.array_sort(F.collect_list("span")).alias("spans"), F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_copied"),
     )
@@ -77,8 +79,8 @@ def find_credentials(docs: DataFrame, few_owners: int = 2) -> DataFrame:
     ).select("doc_id", "base", F.when(F.size("all") > 0, F.col("all")).otherwise(F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, value: string>>")).alias("spans"), "n_live", "n_copied")
 
 
-def credential_report(docs: DataFrame, few_owners: int = 2) -> DataFrame:
+def credential_report(docs: DataFrame, few_owners: int = 2, few_documents: int = 5) -> DataFrame:
     """Counts per kind and span lists as text (kind:start:end, comma-joined) for every document, without the credentials."""
-    found = find_credentials(docs, few_owners)
+    found = find_credentials(docs, few_owners, few_documents)
     counts = [F.size(F.array_remove(F.transform("base", lambda s: s["kind"] == kind), False)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"), "n_live", "n_copied")

@@ -26,6 +26,14 @@ def test_spans_and_owners(corpus):
     assert got[10]["spans"] == "assign:0:24" and (got[10]["n_live"], got[10]["n_copied"]) == (0, 1)
 
 
+def test_a_value_in_many_documents_of_one_source_is_copied(corpus):
+    rows = [(i, f"example {i}: {KEY} {LONE}", "one") for i in range(20)]
+    rows += [(100, f"{KEY[::-1]} AKIA{'Z3' * 8} " * 20, "one")]  # often, but in one document
+    got = {r["doc_id"]: r for r in credential_report(corpus(rows)).collect()}
+    assert all((got[i]["n_live"], got[i]["n_copied"]) == (0, 1) and "lone" not in got[i]["spans"] for i in range(20))
+    assert got[100]["n_live"] >= 20 and got[100]["n_copied"] == 0
+
+
 def test_empty_table_and_many_matches(corpus):
     assert find_credentials(corpus([])).count() == 0
     (row,) = credential_report(corpus([(1, "0123456789abcdef " * 3000)])).collect()
