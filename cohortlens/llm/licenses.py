@@ -1,10 +1,10 @@
 """License notices in documents.
 
 Overlapping windows of a text meet license templates in MinHash bands; what meets is verified by the share of the
-template's five-word shingles that the window holds. A window has twice a template's length and starts at every template
-length, so a notice lies whole in one window. A window that holds 0.8 of a template then has a Jaccard similarity of at least
-0.8 / 2.2 to it, and one of 24 bands of one row collides with a probability of 1 - (1 - 0.36)^24, over 0.9999. Everything is
-built from Spark's own functions.
+template's five-word shingles that the window holds. Windows start at every span, a power of two of at most twice a template's
+length, and have two spans, so a notice lies whole in one window. A window that holds 0.8 of a template then has a Jaccard
+similarity of at least 0.8 / 4.2 to it, and one of 44 bands of one row collides with a probability of 1 - (1 - 0.19)^44, over
+0.9999. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE, BANDS = 5, 24
+SHINGLE, BANDS = 5, 44
 WORD = r"[\p{L}\p{N}]+"
 
 _FSF = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"

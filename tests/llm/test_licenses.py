@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from cohortlens.llm.licenses import TEMPLATES, find_licenses, telling_words
+from cohortlens.llm.licenses import BANDS, TEMPLATES, find_licenses, telling_words
 
 
 def test_every_notice_is_found_anywhere(corpus):
@@ -38,3 +38,9 @@ def test_a_changed_word_leaves_a_long_notice_and_half_of_it_does_not(corpus):
 def test_texts_without_a_telling_word_hold_no_notice():
     chosen = set(telling_words([("a", "one two three four five six seven")], 0.8))
     assert chosen and chosen <= {"one", "two", "three", "four", "five", "six", "seven"}
+
+
+def test_bands_meet_notices_in_the_widest_windows():
+    length, held = 8, 0.8 * 8
+    window = 2 * 2 ** length.bit_length()  # four times the length, as for every power of two
+    assert (1 - held / (window + length - held)) ** BANDS < 1e-4
