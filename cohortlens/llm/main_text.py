@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 
 from cohortlens.functions.shared import checkpointed
 
-HIDDEN = frozenset("head script style noscript template iframe object svg math canvas select option button textarea title".split())
+HIDDEN = frozenset("head script style noscript template iframe object svg annotation annotation-xml canvas select option button textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Words of tags, roles, ids and classes that name the article or something around it.

@@ -40,3 +40,9 @@ def test_odd_pages(corpus, spark):
     got = dict(pages.select("i", main_text(F.col("html"), fit_main_text(pages))).collect())
     assert got[0] == got[1] == "" and got[3] == "a b" + "\nx" * 5000
     assert fit_main_text(pages.where("i < 0")).trees == []
+
+
+def test_formulas_stay_in_their_sentence(corpus, spark):
+    formula = '<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding="application/x-tex">x=2</annotation></semantics></math>'
+    pages = spark.createDataFrame([(f"<article><p>so {formula} holds</p></article>",)], "html string")
+    assert pages.select(main_text(F.col("html"), fit_main_text(pages))).first()[0] == "so x=2 holds"
