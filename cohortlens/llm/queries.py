@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,12 @@ from cohortlens.llm.main_text import fit_main_text, main_text
 from cohortlens.llm.mixing import mix
 from cohortlens.llm.repeats import without_repeats
 from cohortlens.llm.simhash import near_duplicates
+from cohortlens.llm.tokens import read_vocabulary, token_count
 from cohortlens.llm.toxicity import fit_toxicity, toxicity
 from cohortlens.llm.vectors import near_vectors
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
+CONTEXT_TOKENS = 4096
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +95,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's byte counts and a digest of what stays when strings of 50 bytes from earlier documents go."""
     return without_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), token_count(F.col("text"), vocabulary).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
