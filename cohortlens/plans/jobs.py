@@ -25,6 +25,9 @@ from cohortlens.operators import intake as I
 from cohortlens.operators import overlap as O
 from cohortlens.operators import roles as R
 from cohortlens.operators import views as V
+from cohortlens.operators.codes import slot_cooccurrence
+from cohortlens.operators.temporal import union_all
+from cohortlens.operators.transitions import EventColumns, transitions
 from cohortlens.plans import run as RUN
 from cohortlens.plans.context import ExtractSet
 from cohortlens.plans.sections import SECTION_NAMES, Profiler
@@ -452,3 +455,30 @@ def patient_demographics_profile(spark: SparkSession, folder: str) -> DataFrame:
     files = find_extract_files(spark, folder, tables=(*events, "patients"))
     frames = {name: read_extract(spark, files.paths[name]) for name in (*events, "patients")}
     return I.patient_demographics_profile({name: frames[name] for name in events}, frames["patients"])
+
+
+# ---- event sequences and codes ---------------------------------------------------------
+
+# What names an event of each kind of care, and when it began.
+CARE_EVENTS = {
+    "ed_attendances": EventColumns("PatientHash", "AttendanceId", "ArrivalDateTime"),
+    "inpatient_episodes": EventColumns("PatientHash", "SpellID", "AdmissionDate"),
+    "msk_referrals": EventColumns("PatientHash", "ReferralId", "FirstMSKDate"),
+}
+
+
+def _extracts(spark: SparkSession, folder: str, tables) -> dict[str, DataFrame]:
+    """The named tables in the given order."""
+    files = find_extract_files(spark, folder, tables=tuple(tables))
+    return {name: read_extract(spark, files.paths[name]) for name in tables}
+
+
+def care_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kind of care event follows which in a patient's history, and how soon."""
+    frames = _extracts(spark, folder, CARE_EVENTS)
+    return transitions({name: (df, CARE_EVENTS[name]) for name, df in frames.items()})
+
+
+def code_slot_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of diagnosis or procedure codes that share a record."""
+    return union_all([slot_cooccurrence(name, df) for name, df in _extracts(spark, folder, CARE_EVENTS).items()])
