@@ -4,11 +4,10 @@ A text value parses when, trimmed, it is a real calendar date written
 
 * ISO: ``yyyy-MM-dd``, optionally followed by a space or ``T`` and
   ``HH:mm[:ss[.fraction]]``, or
-* slashed: ``dd/MM/yyyy`` optionally followed by ``HH:mm[:ss]``.  Day-first
-  wins; a slashed value that is not a valid day-first date (second field
-  above 12) is read month-first, as ``MM/dd/yyyy``.
+* slashed: ``dd/MM/yyyy`` optionally followed by ``HH:mm[:ss]``, always day
+  first.
 
-Anything else (``31/02/2021``, ``00/00/0000``, ``unknown``, blank) is null.
+Anything else (``01/13/2024``, ``31/02/2021``, ``00/00/0000``, ``unknown``, blank) is null.
 The result is a ``timestamp_ntz``.  Calendar validity is checked by
 ``try_cast`` to ``timestamp_ntz`` of a canonical ISO string, so the whole
 rule stays a JVM expression inside whole-stage codegen.
@@ -40,10 +39,8 @@ def parse_text_date(c: Column) -> Column:
         F.regexp_replace(t, "T", " ").try_cast(T.TimestampNTZType()),
     )
     # The slashed date is rewritten to ISO order; a trailing HH:mm[:ss] stays as it is.
-    head = r"^(\d{2})/(\d{2})/(\d{4})"
-    day_first = F.regexp_replace(t, head, "$3-$2-$1").try_cast(T.TimestampNTZType())
-    month_first = F.regexp_replace(t, head, "$3-$1-$2").try_cast(T.TimestampNTZType())
-    slashed = F.when(t.rlike(SLASH_PATTERN), F.coalesce(day_first, month_first))
+    day_first = F.regexp_replace(t, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1").try_cast(T.TimestampNTZType())
+    slashed = F.when(t.rlike(SLASH_PATTERN), day_first)
     return F.coalesce(iso, slashed)
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.missing import normalise_nan
+from cohortlens.sources.csv_text import read_csv_text
 
 DEFAULT_EXTENSIONS = (".parquet", ".csv")
 
@@ -27,6 +28,10 @@ CSV_NA_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# At most 18 digits, which fit into a bigint; no leading zeros, which codes have.
+WHOLE_NUMBER = r"^-?(0|[1-9][0-9]{0,17})\z"
+NUMBER = r"^[-+]?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+
 
 @dataclass(frozen=True)
 class ExtractFiles:
@@ -79,34 +84,29 @@ def find_extract_files(
     return ExtractFiles(folder=folder, paths=dict(sorted(found.items())))
 
 
+def _every(values: Column, pattern: str) -> Column:
+    """Whether there are values and all match a pattern."""
+    return (F.count(values) > 0) & (F.count_if(~values.rlike(pattern)) == 0)
+
+
+def is_number(values: Column) -> Column:
+    """Aggregate: whether a text column holds numbers only. Codes such as `007` or `1F` are none."""
+    return _every(values, NUMBER)
+
+
+def read_csv_values(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV extract as text, with null for empty fields and words that stand for a missing value; all other text as written."""
+    raw = read_csv_text(spark, path)
+    fields = {name: F.col(f"`{name}`") for name in raw.columns}
+    return raw.select(*(F.when(~field.isin(*CSV_NA_TOKENS), field).alias(name) for name, field in fields.items()))
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Quoted fields may hold doubled quotes, line breaks and outer spaces; for that, one file is read by one task."""
-    raw = (
-        spark.read.option("header", True).option("inferSchema", False).option("quote", '"').option("escape", '"').option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
-    cols = []
-    for name in raw.columns:
-        c = F.col(f"`{name}`")
-        cols.append(F.when(c.isin(*CSV_NA_TOKENS), F.lit(None)).otherwise(c).alias(name))
-    text = raw.select(*cols)
-    # One aggregate decides each column's type: integer, then double, else text.
-    probes = []
-    for name in text.columns:
-        c = F.col(f"`{name}`")
-        probes.append(F.count_if(c.isNotNull() & c.try_cast("bigint").isNull()).alias(f"{name}\u0000l"))
-        probes.append(F.count_if(c.isNotNull() & c.try_cast("double").isNull()).alias(f"{name}\u0000d"))
-    bad = text.agg(*probes).first().asDict() if probes else {}
-    typed = []
-    for name in text.columns:
-        c = F.col(f"`{name}`")
-        if bad[f"{name}\u0000l"] == 0:
-            typed.append(c.try_cast("bigint").alias(name))
-        elif bad[f"{name}\u0000d"] == 0:
-            typed.append(c.try_cast("double").alias(name))
-        else:
-            typed.append(c)
-    return text.select(*typed)
+    """A CSV extract with whole numbers and fractions where all values of a column are such, and text elsewhere."""
+    text = read_csv_values(spark, path)
+    fields = [F.col(f"`{name}`") for name in text.columns]
+    kinds = text.agg(*(F.when(_every(c, WHOLE_NUMBER), "bigint").when(is_number(c), "double").otherwise("string").alias(f"k{i}") for i, c in enumerate(fields))).first()
+    return text.select(*(c.cast(kind).alias(name) for c, kind, name in zip(fields, kinds, text.columns, strict=True)))
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

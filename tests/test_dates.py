@@ -15,7 +15,7 @@ CASES = [
     ("25/03/2024", dt.datetime(2024, 3, 25)),
     ("05/03/2024 00:00", dt.datetime(2024, 3, 5)),
     ("05/03/2024 13:45:10", dt.datetime(2024, 3, 5, 13, 45, 10)),
-    ("01/13/2024", dt.datetime(2024, 1, 13)),
+    ("01/13/2024", None),
     ("31/02/2021", None),
     ("00/00/0000", None),
     ("2021-02-31", None),
