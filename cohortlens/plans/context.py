@@ -26,6 +26,7 @@ from cohortlens.operators import catalog as C
 from cohortlens.operators import overlap as O
 from cohortlens.operators import roles as R
 from cohortlens.operators import views as V
+from cohortlens.operators.transitions import EventColumns
 from cohortlens.sources.extracts import find_extract_files, read_extract
 
 # Name token of the column recording when a row reached the warehouse; it orders
@@ -48,7 +49,11 @@ class ColumnInfo:
 
 
 class ExtractSet:
-    """Raw extract tables plus discovered metadata."""
+    """Raw extract tables plus discovered metadata.
+
+    ``keys`` names the entity, event and time columns of some tables. These
+    take no part in key discovery: no column of theirs is scored or compared.
+    """
 
     def __init__(
         self,
@@ -56,9 +61,11 @@ class ExtractSet:
         tables: dict[str, DataFrame],
         settings: ProfileSettings = ProfileSettings(),
         folder: str | None = None,
+        keys: dict[str, EventColumns] | None = None,
     ):
         self.spark = spark
         self.tables = dict(sorted(tables.items()))
+        self.keys = keys or {}
         self.settings = settings
         self.folder = folder
         self._views: dict[str, DataFrame] = {}
@@ -113,11 +120,14 @@ class ExtractSet:
         return C.identifier_scores(self.catalog_frame)
 
     def identifier_candidates(self) -> DataFrame:
-        return C.identifier_candidates(self.identifier_scores(), self.settings)
+        found = C.identifier_candidates(self.identifier_scores(), self.settings)
+        return found.where(~F.col("table").isin(*self.keys)) if self.keys else found
 
     @cached_property
     def candidates(self) -> dict[str, list[str]]:
         out: dict[str, list[str]] = {t: [] for t in self.tables}
+        if set(self.tables) <= set(self.keys):
+            return out
         for r in self.identifier_candidates().orderBy("table", "rank").collect():
             out[r["table"]].append(r["column"])
         return out
@@ -157,7 +167,10 @@ class ExtractSet:
 
     @cached_property
     def patient_keys(self) -> dict[str, str | None]:
-        return {r["table"]: r["patient_key"] for r in self.resolve_entity_keys().collect()}
+        given = {t: k.entity for t, k in self.keys.items()}
+        if set(self.tables) <= set(given):
+            return given
+        return {r["table"]: r["patient_key"] for r in self.resolve_entity_keys().collect()} | given
 
     def families_frame(self) -> DataFrame:
         return self.spark.createDataFrame(list(self.families.items()), "table string, family string")
@@ -172,7 +185,10 @@ class ExtractSet:
 
     @cached_property
     def event_keys(self) -> dict[str, str | None]:
-        return {r["table"]: r["event_key"] for r in self.resolve_event_keys().collect()}
+        given = {t: k.event for t, k in self.keys.items()}
+        if set(self.tables) <= set(given):
+            return given
+        return {r["table"]: r["event_key"] for r in self.resolve_event_keys().collect()} | given
 
     def table_keys_frame(self) -> DataFrame:
         rows = [(t, self.families[t], self.patient_keys.get(t), self.event_keys.get(t)) for t in self.tables]
@@ -193,6 +209,9 @@ class ExtractSet:
         out: dict[str, list[str]] = {t: [] for t in self.tables}
         for r in C.date_candidates(self.catalog_frame, self.settings).where("is_date").collect():
             out[r["table"]].append(r["column"])
+        for t, given in self.keys.items():
+            if given.time not in out[t]:
+                out[t].append(given.time)
         for t in out:
             order = {c: i for i, c in enumerate(self.tables[t].columns)}
             out[t].sort(key=order.__getitem__)

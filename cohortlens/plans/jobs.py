@@ -29,6 +29,7 @@ from cohortlens.operators.codes import slot_cooccurrence
 from cohortlens.operators.temporal import union_all
 from cohortlens.operators.transitions import EventColumns, transitions
 from cohortlens.plans import run as RUN
+from cohortlens.plans.compare import differences
 from cohortlens.plans.context import ExtractSet
 from cohortlens.plans.sections import SECTION_NAMES, Profiler
 from cohortlens.sources.extracts import find_extract_files, read_extract
@@ -482,3 +483,84 @@ def care_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def code_slot_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of diagnosis or procedure codes that share a record."""
     return union_all([slot_cooccurrence(name, df) for name, df in _extracts(spark, folder, CARE_EVENTS).items()])
+
+
+# ---- given keys --------------------------------------------------------------------------
+
+ORDER_EVENTS = {
+    "orders": EventColumns("o_custkey", "o_orderkey", "o_orderdate"),
+    "events": EventColumns("user_id", "event_id", "ts"),
+}
+
+
+def profile_with_keys(spark: SparkSession, folder: str, keys: dict[str, EventColumns], output_dir: str) -> DataFrame:
+    """Write a whole profile of the tables with given keys; returns how many events entities have and how far apart, per table.
+
+    Only these tables are read, and nothing depends on what their columns are called.
+    """
+    RUN.run_profile(spark, folder, output_dir, extracts=ExtractSet(spark, _extracts(spark, folder, keys), folder=folder, keys=keys))
+    given = spark.createDataFrame([(t, k.entity, k.event, k.time) for t, k in keys.items()], "table string, entity_key string, event_key string, time_key string")
+    sizes = RUN.read_section(spark, output_dir, "count_distributions").where("metric = 'events_per_entity'")
+    totals = sizes.groupBy("table").agg(F.sum(F.col("count_value") * F.col("entity_n")).alias("events_n"))
+    burden = RUN.read_section(spark, output_dir, "count_summaries").where("metric = 'events_per_entity'").select(
+        "table", F.col("n").alias("entities_n"), F.col("mean").alias("mean_events"), F.col("median").alias("median_events"),
+        F.col("max").cast("bigint").alias("max_events"), "n_gt_1", "pct_gt_1")
+    gaps = RUN.read_section(spark, output_dir, "intervals").where("metric = 'event_gap_days'").select("table", F.col("n").alias("gaps_n"), F.col("median").alias("median_gap_days"))
+    found = given.join(burden, "table", "left").join(totals, "table", "left").join(gaps, "table", "left")
+    return found.fillna(0, ["entities_n", "events_n", "n_gt_1", "gaps_n"]).select(
+        *given.columns, "entities_n", "events_n", "mean_events", "median_events", "max_events", "n_gt_1", "pct_gt_1", "gaps_n", "median_gap_days")
+
+
+def profile_with_given_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per customer and events per user, without any key discovery."""
+    return profile_with_keys(spark, folder, ORDER_EVENTS, work_folder(spark, "profile"))
+
+
+# ---- comparison and audit of profiles ----------------------------------------------------
+
+# Sections of an attendance profile that reviewers compare, the rows they look at and what those are known as.
+RECONCILED = {
+    "inventory": ("table_inventory", None),
+    "schema": ("schema_profile", None),
+    "key_qa": ("composite_key_qa", "patient_event_composite"),
+    "count_summaries": ("attendances_per_patient", "attendances_per_patient"),
+    "intervals": ("arrival_to_departure_minutes", "arrival_to_departure_minutes"),
+    "temporal_qa": ("chronology_qa", None),
+}
+
+
+def reconcile_profiles(spark: SparkSession, folder: str, loaded_before: str = "2025-01-01") -> DataFrame:
+    """Figures that differ between a stored profile of the attendances loaded before a day and one of all attendances."""
+    table = "ed_attendances"
+    attendances = _extracts(spark, folder, [table])[table]
+    stored = []
+    for part in (attendances.where(F.col("RecordLoadedAt") < F.lit(loaded_before).cast("timestamp_ntz")), attendances):
+        stored.append(work_folder(spark, "profile"))
+        extracts = ExtractSet(spark, {table: part}, folder=folder, keys={table: CARE_EVENTS[table]})
+        RUN.run_profile(spark, folder, stored[-1], sections=tuple(RECONCILED), extracts=extracts)
+    found = differences(spark, *stored, tuple(RECONCILED))
+    known = F.create_map(*(F.lit(x) for name, (title, _) in RECONCILED.items() for x in (name, title)))
+    kept = F.create_map(*(F.lit(x) for name, (_, item) in RECONCILED.items() if item for x in (name, item)))
+    row = F.get("item", F.lit(0))
+    item = F.when(F.col("section").isin("schema", "temporal_qa"), row).otherwise(F.col("table"))
+    return found.where(kept[F.col("section")].isNull() | (kept[F.col("section")] == row)).select(
+        known[F.col("section")].alias("section"), item.alias("item"), "figure", "earlier_value", "current_value")
+
+
+# Sections with complete groups of counts: (known as, section, what names a group, the count).
+COUNTED_GROUPS = (
+    ("categorical_profile", "categorical", {"item": "column"}, "count"),
+    ("seasonality_profile", "seasonality", {"item": "column", "dimension": "dimension"}, "count"),
+    ("count_distribution", "count_distributions", {"item": "metric"}, "entity_n"),
+    ("row_missingness", "row_missingness", {}, "row_n"),
+)
+
+
+def recoverable_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of suppressed counts, and whether a reader of the export could work them out from what is left."""
+    p, parts = profiler(spark, folder), []
+    for known, section, names, count in COUNTED_GROUPS:
+        found = X.recoverable_groups(p.section(section), ["table", *names.values()], count, EXPORT_THRESHOLD)
+        item, dimension = (F.col(names[k]) if k in names else F.lit(None).cast("string") for k in ("item", "dimension"))
+        parts.append(found.select(F.lit(known).alias("section"), "table", item.alias("item"), dimension.alias("dimension"), "small_n", "hidden_total", "recoverable"))
+    return union_all(parts)

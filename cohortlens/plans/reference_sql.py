@@ -1,6 +1,6 @@
 """Reference SQL stating what some jobs return, for checking them on another engine.
 
-Each statement reads the six extracts registered as views under their table
+Each statement reads the job's tables registered as views under their
 names and returns the job's columns.
 """
 

@@ -26,6 +26,7 @@ from cohortlens.operators import overlap as O
 from cohortlens.operators import quality as Q
 from cohortlens.operators import temporal as TM
 from cohortlens.operators import views as V
+from cohortlens.operators.transitions import events
 from cohortlens.plans.context import ExtractSet
 
 SECTION_NAMES = (
@@ -221,6 +222,10 @@ class Profiler:
     def key_qa(self) -> DataFrame:
         return conform(_union([self.key_uniqueness(), self.nesting(), self.composite()]), "key_qa", self.spark)
 
+    def events(self, t: str) -> DataFrame:
+        """Events of a table by its given keys; burden and gaps both read them, so they are kept."""
+        return self.x.keep(events(self.x.tables[t], self.x.keys[t]))
+
     # ---- burden ---------------------------------------------------------
     def burden_counts(self, metrics: set[str] | None = None) -> DataFrame | None:
         out = []
@@ -243,6 +248,8 @@ class Profiler:
                 if spell and episode:
                     out.append(("episodes_per_spell",
                                 lambda t=t, spell=spell, episode=episode: B.per_entity_counts(t, self.populated(t), spell, episode, "episodes_per_spell", "spell", True)))
+            if t in self.x.keys:
+                out.append(("events_per_entity", lambda t=t: B.per_entity_counts(t, self.events(t), "entity", "event", "events_per_entity", "entity")))
         return _union(f() for name, f in out if metrics is None or name in metrics)
 
     def _kept_burden(self, metrics: set[str] | None) -> DataFrame | None:
@@ -304,6 +311,8 @@ class Profiler:
                             D.as_instant(F.col(f"`{dis}`"), types[dis]).alias("__d"),
                         ), "__p", "__a", "__d")
                     out.append(TM.interval_rows(t, [("spell_los_days", D.days_between(F.col("span_start"), F.col("span_end")))], span))
+            if t in self.x.keys and want("event_gap_days"):
+                out.append(TM.interval_rows(t, [("event_gap_days", F.col("gap"))], TM.repeat_gaps(self.events(t), "entity", "time")))
         return _union(out)
 
     def intervals(self, metrics: set[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-EXTRACTS = ("ed_attendances", "inpatient_episodes", "msk_referrals", "observations", "patients", "practices")
+EXTRACTS = ("ed_attendances", "inpatient_episodes", "msk_referrals", "observations", "patients", "practices", "orders", "events")
 
 
 def duck_rows(folder: str, sql: str, tables=EXTRACTS) -> tuple[list[str], list[tuple]]:
