@@ -1,11 +1,10 @@
 """Cross-table value overlap and key resolution.
 
 Overlap between many labelled value sets is computed without pairwise
-joins: every (label, value) is shuffled once by value, each value collects
-the small set of labels holding it, and label pairs are exploded from that
-set and counted.  A value is held by at most one row per label after the
-set is built, so a hot value (one patient on a third of all rows) costs no
-more than any other.
+joins: every label is a bit, and a value's labels are combined by ``bit_or``,
+which runs on the map side, so a hot value (one patient on a third of all
+rows) costs no more than any other.  Values are then counted per distinct
+combination of labels, and only these few combinations are read as pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.functions.names import (
     ENTITY_NEGATIVE_TOKENS, ENTITY_POSITIVE_TOKENS, ENTITY_TEMPORAL_TOKENS,
@@ -22,20 +20,17 @@ from cohortlens.functions.names import (
 )
 from cohortlens.functions.text import value_text
 
-LABEL_PAIRS = T.StructType([
-    T.StructField("left_table", T.StringType()),
-    T.StructField("left_column", T.StringType()),
-    T.StructField("right_table", T.StringType()),
-    T.StructField("right_column", T.StringType()),
-])
+LABEL_PAIRS = "left_label int, right_label int, left_table string, left_column string, right_table string, right_column string"
+BITS = 63  # labels in one number
 
 
 def labelled_values(tables: dict[str, DataFrame], columns: dict[str, list[str]]) -> DataFrame:
-    """(table, column, value) for every listed column, values as text, missing dropped.
+    """(table, column, label, value) for every listed column, values as text, missing dropped; label numbers the columns.
 
     Each table is scanned once: its listed columns become narrow records.
     """
     parts = []
+    numbers = {label: i for i, label in enumerate(_labels(columns))}
     for table, cols in columns.items():
         if not cols:
             continue
@@ -44,7 +39,7 @@ def labelled_values(tables: dict[str, DataFrame], columns: dict[str, list[str]])
         parts.append(df.select(
             F.lit(table).alias("table"),
             F.inline(F.array(*[
-                F.struct(F.lit(c).alias("column"), value_text(F.col(f"`{c}`"), types[c]).alias("value"))
+                F.struct(F.lit(c).alias("column"), F.lit(numbers[table, c]).alias("label"), value_text(F.col(f"`{c}`"), types[c]).alias("value"))
                 for c in cols
             ])),
         ))
@@ -52,41 +47,38 @@ def labelled_values(tables: dict[str, DataFrame], columns: dict[str, list[str]])
     return values.where(F.col("value").isNotNull())
 
 
-def _label_sets(values: DataFrame) -> DataFrame:
-    return values.groupBy("value").agg(
-        F.collect_set(F.struct(F.col("table").alias("t"), F.col("column").alias("c"))).alias("labels")
-    )
+def _labels(columns: dict[str, list[str]]) -> list[tuple[str, str]]:
+    return [(t, c) for t, cols in columns.items() for c in cols]
 
 
-def overlap_counts(spark: SparkSession, values: DataFrame, pairs: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Sizes and overlap of labelled value sets for the requested label pairs.
+def overlap_counts(spark: SparkSession, values: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """Sizes and overlap of the value sets of all pairs of listed columns in different tables.
 
     Pairs whose sets share no value are kept with ``overlap_n = 0``; pairs
     with an empty side are dropped.
     """
-    sets = _label_sets(values)
-    sizes = sets.select(F.explode("labels").alias("l")).groupBy(
-        F.col("l.t").alias("table"), F.col("l.c").alias("column")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    both = sets.select(
-        F.explode(
-            F.expr(
-                "filter(flatten(transform(labels, a -> transform(labels, b -> named_struct('l', a, 'r', b)))),"
-                " p -> p.l.t < p.r.t)"
-            )
-        ).alias("p")
-    )
-    overlap = both.groupBy(
-        F.col("p.l.t").alias("left_table"), F.col("p.l.c").alias("left_column"),
-        F.col("p.r.t").alias("right_table"), F.col("p.r.c").alias("right_column"),
-    ).agg(F.count(F.lit(1)).alias("overlap_n"))
+    labels = _labels(columns)
+    words = [f"mask{i}" for i in range(-(-len(labels) // BITS))]
+    label = F.col("label")
+    bit = F.expr(f"shiftleft(1L, label % {BITS})")
+    held = values.groupBy("value").agg(*(F.bit_or(F.when(F.floor(label / BITS) == i, bit).otherwise(0)).alias(w) for i, w in enumerate(words)))
+    combinations = held.groupBy(*words).agg(F.count(F.lit(1)).alias("n"))
+    mask = F.array(*words)
+    holds = F.filter(F.sequence(F.lit(0), F.lit(len(labels) - 1)), lambda i: F.getbit(mask[F.floor(i / BITS).cast("int")], i % BITS) == 1)
+    sets = combinations.select("n", holds.alias("left"), holds.alias("right"))
+    # a label's pair with itself is its size
+    counts = sets.select("n", "right", F.explode("left").alias("left_label")).select("n", "left_label", F.explode("right").alias("right_label"))
+    counts = counts.where("left_label <= right_label").groupBy("left_label", "right_label").agg(F.sum("n").alias("overlap_n"))
+    sizes = counts.where("left_label = right_label")
+    numbers = {label: i for i, label in enumerate(labels)}
+    pairs = [(numbers[lt, lc], numbers[rt, rc], lt, lc, rt, rc) for lt, lc, rt, rc in candidate_pairs(columns)]
     wanted = spark.createDataFrame(pairs, LABEL_PAIRS)
-    left = sizes.select(F.col("table").alias("left_table"), F.col("column").alias("left_column"), F.col("n").alias("left_n"))
-    right = sizes.select(F.col("table").alias("right_table"), F.col("column").alias("right_column"), F.col("n").alias("right_n"))
-    keys = ["left_table", "left_column", "right_table", "right_column"]
-    out = wanted.join(left, ["left_table", "left_column"]).join(right, ["right_table", "right_column"])
-    out = out.join(overlap, keys, "left").withColumn("overlap_n", F.coalesce("overlap_n", F.lit(0)).cast("bigint"))
-    return out.select(*keys, "left_n", "right_n", "overlap_n")
+    left = sizes.select("left_label", F.col("overlap_n").alias("left_n"))
+    right = sizes.select("right_label", F.col("overlap_n").alias("right_n"))
+    shared = counts.select(F.least("left_label", "right_label").alias("low"), F.greatest("left_label", "right_label").alias("high"), "overlap_n")
+    out = wanted.join(left, "left_label").join(right, "right_label").withColumns({
+        "low": F.least("left_label", "right_label"), "high": F.greatest("left_label", "right_label")}).join(shared, ["low", "high"], "left")
+    return out.select("left_table", "left_column", "right_table", "right_column", "left_n", "right_n", F.coalesce("overlap_n", F.lit(0)).cast("bigint").alias("overlap_n"))
 
 
 def candidate_pairs(columns: dict[str, list[str]]) -> list[tuple[str, str, str, str]]:
@@ -103,7 +95,7 @@ def candidate_pairs(columns: dict[str, list[str]]) -> list[tuple[str, str, str,
 def identifier_overlap(spark: SparkSession, tables: dict[str, DataFrame], candidates: dict[str, list[str]]) -> DataFrame:
     """Overlap between identifier candidates of different tables, zero overlaps included."""
     values = labelled_values(tables, candidates)
-    out = overlap_counts(spark, values, candidate_pairs(candidates))
+    out = overlap_counts(spark, values, candidates)
     smaller = F.least("left_n", "right_n")
     return out.withColumn("share", F.when(smaller > 0, F.col("overlap_n") / smaller).cast("double"))
 
@@ -112,7 +104,7 @@ def entity_overlap(spark: SparkSession, tables: dict[str, DataFrame], patient_ke
     """Shared patients between every pair of tables through their resolved patient keys."""
     cols = {t: [k] for t, k in sorted(patient_keys.items()) if k}
     values = labelled_values(tables, cols)
-    out = overlap_counts(spark, values, candidate_pairs(cols))
+    out = overlap_counts(spark, values, cols)
     lu, ru, ov = F.col("left_n"), F.col("right_n"), F.col("overlap_n")
     return out.select(
         "left_table",

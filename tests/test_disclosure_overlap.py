@@ -1,3 +1,4 @@
+from cohortlens.operators.approx import approx_entity_overlap
 from cohortlens.operators.disclosure import protect
 from cohortlens.operators.overlap import entity_overlap, identifier_overlap
 
@@ -42,3 +43,23 @@ def test_overlap_matches_sets(spark):
     e = entity_overlap(spark, tables, {"a": "p", "b": "p"}).first()
     assert (e["left_unique_patients"], e["right_unique_patients"], e["overlap_n"]) == (30, 40, 10)
     assert abs(e["jaccard"] - 10 / 60) < 1e-12
+
+
+def test_overlap_of_more_labels_than_bits(spark):
+    tables = {t: spark.createDataFrame([(n, *(f"{n % (c + 2)}" for c in range(40))) for n in range(50)], ", ".join(["id int", *(f"c{c} string" for c in range(40))])) for t in ("b", "a")}
+    columns = {t: df.columns for t, df in tables.items()}
+    values = {c: ({str(n) for n in range(50)} if c == "id" else {str(n) for n in range(int(c[1:]) + 2)}) for c in columns["a"]}
+    found = identifier_overlap(spark, tables, columns).collect()
+    assert len(found) == 41 * 41 and {r["left_table"] for r in found} == {"a"}
+    for r in found:
+        left, right = values[r["left_column"]], values[r["right_column"]]
+        assert (r["left_n"], r["right_n"], r["overlap_n"]) == (len(left), len(right), len(left & right))
+
+
+def test_estimated_overlap_is_close(spark):
+    tables = {"a": spark.range(300_000).selectExpr("id % 150000 p"), "b": spark.range(100_000, 220_000).selectExpr("id p"), "c": spark.range(5).selectExpr("id p")}
+    found = {(r["left_table"], r["right_table"]): r for r in approx_entity_overlap(spark, tables, dict.fromkeys("abc", "p")).collect()}
+    row = found["a", "b"]
+    assert abs(row["left_unique_patients"] - 150_000) < 3000 and abs(row["right_unique_patients"] - 120_000) < 2400
+    assert abs(row["overlap_n"] - 50_000) < 2500 + 600 and abs(row["jaccard"] - 50 / 220) < 0.02
+    assert tuple(found["a", "c"])[2:5][1:] == (5, 5) and found["b", "c"]["overlap_n"] == 0
