@@ -30,9 +30,11 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _identity(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text) with a digest of the text: rows that repeat an id with another text stay apart."""
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+def _identity(doc_id: Column, text: Column) -> list[Column]:
+    """doc_id, 0 if null, and a digest of the text and of whether there is an id: rows that repeat an id with another text stay apart.
+
+    Neither is null, for pandas would turn a column with nulls into floats, which can't tell large ids apart."""
+    return [F.coalesce(doc_id, F.lit(0)).alias("doc_id"), F.xxhash64(text, doc_id.isNull()).alias("digest")]
 
 
 def _shared(min_documents: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -49,7 +51,7 @@ def _shared(min_documents: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
             key = rows[["h1", "h2"]].to_numpy("int64")
             starts = np.r_[True, np.any(key[1:] != key[:-1], axis=1)]
             run = np.cumsum(starts) - 1
-            who = rows[["doc_id", "digest"]].fillna(-1).to_numpy("int64")
+            who = rows[["doc_id", "digest"]].to_numpy("int64")
             new_document = starts | np.r_[True, np.any(who[1:] != who[:-1], axis=1)]
             documents = np.bincount(run, new_document)
             sure = documents[run] >= min_documents
@@ -68,7 +70,7 @@ def _shared(min_documents: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
                 tail = tail[~done]
             held = tail
         if held is not None:
-            who = held[["doc_id", "digest"]].fillna(-1).drop_duplicates()
+            who = held[["doc_id", "digest"]].drop_duplicates()
             yield held.assign(sure=len(who) >= min_documents)
 
     return stream
@@ -78,16 +80,15 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1)
     """Which lines documents keep when lines of at least min_documents documents go: (doc_id, digest, n_dropped, keep).
 
     keep is a zlib-compressed bitmap with one bit per line, the first line in the highest bit of the first byte; lines behind
-    its end stay. digest tells apart rows that repeat a doc_id with another text; rows equal in both count as one document.
-    Texts are split at line feeds, and a null or empty text is one empty line.
-
+    its end stay. A null doc_id is given as 0; digest tells such rows, and those that repeat a doc_id with another text, apart. Rows
+    equal in both count as one document. Texts are split at line feeds, and a null or empty text is one empty line.
 
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased; keys shorter than min_length
     code points are never shared. Documents without a shared line have no row.
     """
     key = _lower_ascii(F.btrim("line", F.lit(WHITE)))
     lines = (
-        _identity(docs).select("doc_id", "digest", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
+        docs.select(*_identity(F.col("doc_id"), F.col("text")), F.posexplode(_lines(F.col("text"))).alias("position", "line"))
         .select("doc_id", "digest", "position", key.alias("key")).where(F.length("key") >= min_length)
         .select(F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"), "doc_id", "digest", "position")
     )
@@ -135,8 +136,7 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: i
     kept stays null for a null text that loses no line.
     """
     bitmaps = line_bitmaps(docs, min_documents, min_length).select(F.col("doc_id").alias("b_id"), F.col("digest").alias("b_digest"), "n_dropped", "keep")
-    rows = docs.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("b_id")) & (F.xxhash64("row.text") == F.col("b_digest"))
-    return rows.join(bitmaps, same, "left").select(
+    rows = docs.select(F.struct("*").alias("row"), *_identity(F.col("doc_id"), F.col("text")))
+    return rows.join(bitmaps, (F.col("doc_id") == F.col("b_id")) & (F.col("digest") == F.col("b_digest")), "left").select(
         "row", F.size(_lines(F.col("row.text"))).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"), _kept("row.text", "keep").alias("kept"),
     )

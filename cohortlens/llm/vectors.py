@@ -9,6 +9,7 @@ Blocks that remain are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -102,21 +103,22 @@ def _compare(least: float):
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """One row per row of vectors (vec_id, embedding): vec_id, n_links, component_id.
 
-    Two rows link if the cosine of their embeddings, in double precision, is at least `least`. Embeddings that are null, empty, zero, hold a
-    null or non-finite component, or are not as long as most others link with nothing and are their own component. component_id is the
-    smallest vec_id that links lead to. Equal embeddings are compared once.
+    Two rows link if their embeddings have the same length and the cosine, in double precision, is at least `least`. Embeddings that are null,
+    empty, zero or hold a null or non-finite component link with nothing and are their own component. component_id is the smallest
+    vec_id that links lead to. Equal embeddings are compared once. Each length is a comparison of its own.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
     usable = F.coalesce(finite, F.lit(False))
-    sizes = rows.where(usable).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    usable = usable & (F.size("embedding") == size)
+    sizes = [row["size"] for row in rows.where(usable).select(F.size("embedding").alias("size")).distinct().orderBy("size").collect()]
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if not size:
-        return alone
+    return reduce(DataFrame.union, (_near_vectors(rows.where(usable & (F.size("embedding") == size)), size, least) for size in sizes), alone)
+
+
+def _near_vectors(rows: DataFrame, size: int, least: float) -> DataFrame:
+    """`near_vectors` of rows whose embeddings all have one length and a direction."""
     classes = (
-        rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         .select("embedding", "id", "copies", F.monotonically_increasing_id().alias("node")).transform(checkpointed)
     )
     axes = principal_axes(classes, size, min(AXES, size))
@@ -153,4 +155,4 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     counts = compared.where("b = -1").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     groups = smallest_of_component(classes.select("node", "id"), compared.where("b <> -1").select("a", "b"))
     judged = classes.join(groups, "node").join(counts, "node", "left").select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.col("component").alias("component_id")).transform(checkpointed)
-    return rows.where(usable).join(judged, "embedding").select("vec_id", "n_links", "component_id").union(alone)
+    return rows.join(judged, "embedding").select("vec_id", "n_links", "component_id")

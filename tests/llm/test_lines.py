@@ -57,3 +57,9 @@ def test_ranges_cut_anywhere_give_the_same_lines():
             joined = {key for key, group in open_.groupby("h1") if group["doc_id"].nunique() >= 5 or key in set(sure["h1"])}
             kept = pd.concat([sure, open_[open_["h1"].isin(joined)]])
             assert sorted(kept["h1"]) == sorted(rows.loc[rows["h1"] != 1, "h1"]), (cut, size)
+
+
+def test_large_ids_beside_a_null_id(corpus):
+    rows = [(2**60 + n, "shared\nown") for n in range(12)] + [(None, "shared\nown"), (0, "shared\nown")]
+    found = without_shared_lines(corpus(rows), 14)
+    assert [(r["n_lines"], r["n_dropped"]) for r in found.collect()] == [(2, 2)] * 14

@@ -24,3 +24,10 @@ def test_links_and_groups_match_all_pairs(corpus, spark, monkeypatch):
 
 def test_empty_table(corpus, spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_each_length_is_compared(corpus, spark):
+    rows = [(n, [1.0, float(n % 2)]) for n in range(4)] + [(10, [1.0, 0.0, 0.0]), (11, [1.0, 0.0, 0.0]), (12, [2.0, 0.1, 0.0]), (13, [5.0])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    expected = [(0, 1, 0), (1, 1, 1), (2, 1, 0), (3, 1, 1), (10, 2, 10), (11, 2, 10), (12, 2, 10), (13, 0, 13)]
+    assert sorted(tuple(r) for r in found) == expected
