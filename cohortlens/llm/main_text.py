@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,23 @@ BLOCK = frozenset("address article aside blockquote body caption center dd detai
 #: Words of tags, roles, ids and classes that name the article or something around it.
 ARTICLE = frozenset("article main story articlebody".split())
 AROUND = frozenset("nav navigation navbar menu breadcrumb breadcrumbs header masthead footer aside sidebar ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice alert popup modal form search login newsletter subscribe comment comments disqus reply replies related recommended share sharing social complementary contentinfo".split())
+#: Reader comments are often articles of their own inside a list.
+READERS = frozenset("comment comments disqus reply replies".split())
+#: Words of attributes are hashed to so many features. The features behind STRUCTURE depend on names in the markup.
+TOKENS, STRUCTURE = 16, 15
+
+
+def _mark(tag: str, names: list[set[str]], mark: int) -> int:
+    """1 in the article, -1 in something around it, 0 elsewhere; mark is that of the element above.
+
+    In one name, words for surroundings win over those for the article, as in `article-share` and `main-navigation`. Only a header may
+    belong to the article."""
+    around = [name & AROUND - ({"header"} if mark > 0 or name & ARTICLE else set()) for name in names]
+    if any(name & READERS for name in names):
+        return -1
+    if any(name & ARTICLE and not other for name, other in zip(names, around, strict=True)):
+        return 1
+    return -1 if any(around) else mark
 
 
 @dataclass(slots=True)
@@ -37,6 +55,7 @@ class Node:
     depth: int
     mark: int
     hidden: bool
+    tokens: frozenset[int]  # hashed words of its class, id and role
     text: list[tuple[int, str]] = field(default_factory=list)  # (number of the block, its text)
     children: list[int] = field(default_factory=list)
 
@@ -46,7 +65,7 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes, self.open = [Node("", -1, 0, 0, False)], [0]
+        self.nodes, self.open = [Node("", -1, 0, 0, False, frozenset())], [0]
         self.pieces: list[str] = []
         self.blocks = self.linked = 0
         self.links: dict[int, int] = {}
@@ -73,14 +92,11 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         parent = self.nodes[self.open[-1]]
-        names = {tag} | {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
-        mark = parent.mark
-        if names & ARTICLE:
-            mark = 1
-        elif names & AROUND and not (tag == "header" and mark > 0):
-            mark = -1
+        names = [set(re.split(r"[^a-z]+", name)) for k, v in attrs if k in ("class", "id", "role") for name in (v or "").lower().split()]
+        mark = _mark(tag, [{tag}, *names], parent.mark)
+        tokens = frozenset(crc32(word.encode()) % TOKENS for name in names for word in name)
         unseen = any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
-        self.nodes.append(Node(tag, self.open[-1], parent.depth + 1, mark, parent.hidden or unseen or tag in HIDDEN))
+        self.nodes.append(Node(tag, self.open[-1], parent.depth + 1, mark, parent.hidden or unseen or tag in HIDDEN, tokens))
         parent.children.append(len(self.nodes) - 1)
         self.open.append(len(self.nodes) - 1)
 
@@ -130,9 +146,10 @@ def _describe(page: _Page) -> tuple[list[int], np.ndarray]:
         features.append([
             own[i], inside[i] / tags[i], links[i] / max(1.0, own[i]), node.depth, i / len(nodes), text.count(" ") + 1, sum(map(text.count, ".,;:!?")) / max(1.0, own[i]),
             len(kin), inside[up] / max(1, len(kin)), inside[up] / tags[up], linked[up] / max(1.0, inside[up]), inside[up] / total,
-            node.tag == "p", node.tag[:1] == "h" and node.tag[1:].isdigit(), node.tag == "li", node.mark > 0, node.mark < 0,
+            node.tag == "p", node.tag[:1] == "h" and node.tag[1:].isdigit(), node.tag == "li",
+            *(token in node.tokens or token in nodes[up].tokens for token in range(TOKENS)), node.mark > 0, node.mark < 0,
         ])
-    return rows, np.array(features, float).reshape(len(rows), 17)
+    return rows, np.array(features, float).reshape(len(rows), STRUCTURE + TOKENS + 2)
 
 
 def _tree(description: str) -> tuple:
@@ -190,14 +207,14 @@ def _decode(page: _Page, rows: list[int], margins: np.ndarray) -> str:
 def fit_main_text(pages: DataFrame, max_pages: int = 400) -> TextModel:
     """Trees fitted on at most about max_pages pages (url or page_id aside, only html counts), drawn by a hash of the html."""
     share = min(1.0, max_pages / max(1, pages.count()))
-    drawn = pages.select("html").where("html is not null").where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = pages.select("html").where("html is not null").where(F.pmod(F.xxhash64("html"), F.lit(1 << 53)) < int(share * (1 << 53)))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for html in batch["html"]:
                 _, features = _describe(_Page(html))
                 named = features[features[:, -2:].any(axis=1)]
-                shown = np.vstack([named * np.r_[np.ones(15), names] for names in ((1, 1), (0, 1), (0, 0))])
+                shown = np.vstack([named * np.r_[np.ones(STRUCTURE), np.full(TOKENS, words), names] for words, *names in ((1, 1, 1), (1, 0, 1), (0, 0, 0))])
                 yield pd.DataFrame({"features": pd.Series(list(shown), dtype=object), "label": np.tile(named[:, -2], 3)})
 
     table = drawn.mapInPandas(rows, "features array<double>, label double").transform(checkpointed)

@@ -137,7 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, params.max_examples / max(1, marked.count()))
-    drawn = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1 << 53)) < int(share * (1 << 53)))
     texts = docs.select("doc_id", "text").where("text is not null").join(drawn, "doc_id").dropDuplicates(["doc_id"]).transform(checkpointed)
 
     def by_label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -46,3 +46,9 @@ def test_formulas_stay_in_their_sentence(corpus, spark):
     formula = '<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding="application/x-tex">x=2</annotation></semantics></math>'
     pages = spark.createDataFrame([(f"<article><p>so {formula} holds</p></article>",)], "html string")
     assert pages.select(main_text(F.col("html"), fit_main_text(pages))).first()[0] == "so x=2 holds"
+
+
+def test_names_that_mention_the_article_may_stand_around_it(corpus, spark):
+    around = ['<div class="article-comments"><p>so true</p></div>', '<div id="comments"><article class="comment"><p>no way</p></article></div>', '<div class="main-navigation"><p>home</p></div>']
+    pages = spark.createDataFrame([(f'<article><header class="article-header"><h1>Title</h1></header><p>text</p></article>{part}',) for part in around], "html string")
+    assert [r[0] for r in pages.select(main_text(F.col("html"), fit_main_text(pages.limit(0)))).collect()] == ["Title\ntext"] * 3
