@@ -28,6 +28,8 @@ class LeakParams:
 
 
 LONGEST_PIECE, FILTER_BITS = 9, 20
+TOGETHER = 1 << 13  # alignments made at a time
+CHECKED = (8, 4)  # numbers of places left at which hopeless alignments are given up
 FACTORS = np.random.default_rng(7).integers(1 << 31, 1 << 32, LONGEST_PIECE, np.uint32) | np.uint32(1)
 
 
@@ -106,6 +108,7 @@ class _Pieces:
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         self.keys, self.groups, self.offsets = keys[order], np.concatenate(groups)[order], np.concatenate(offsets)[order]
+        self.copies = np.searchsorted(self.keys, self.keys, "right") - np.arange(len(keys))  # of a key, counted from its first place
         self.owner, self.start, self.length, self.limit, self.wider = map(np.array, (self.owner, self.start, self.length, self.limit, self.wider))
         self.masks = np.concatenate(masks)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
@@ -121,11 +124,12 @@ class _Pieces:
                 wanted = keys[at]
                 first = np.searchsorted(self.keys, wanted)
                 real = self.keys.take(first, mode="clip") == wanted
-                at, first, wanted = at[real], first[real], wanted[real]
-                count = np.searchsorted(self.keys, wanted, "right") - first
+                at, first = at[real], first[real]
+                count = self.copies[first]
                 hit = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
                 met.append(self.groups[hit] << 40 | np.repeat(at, count) + low - self.offsets[hit] + 64)
-            met = np.unique(np.concatenate(met))
+            met = np.sort(np.concatenate(met))
+            met = met[np.append(True, met[1:] != met[:-1])[: len(met)]]
             group, place = self._kept(columns, met >> 40, (met & (1 << 40) - 1) - 64)
             wider = self.wider[group]
             group, place = self._kept(columns, wider, place - self.start[group] + self.start[wider])
@@ -133,20 +137,23 @@ class _Pieces:
 
     def _kept(self, columns: np.ndarray, groups: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The groups, with their places, that lie there within their limits."""
-        kept = [np.zeros(0, bool)]
-        for low in range(0, len(groups), 1 << 12):
-            group, place = groups[low : low + (1 << 12)], places[low : low + (1 << 12)]
-            kept.append(self._edits(columns, group, place) <= self.limit[group])
+        kept = [np.zeros(0, np.int64)]
+        for low in range(0, len(groups), TOGETHER):
+            kept.append(low + self._near_enough(columns, groups[low : low + TOGETHER], places[low : low + TOGETHER]))
         kept = np.concatenate(kept)
         return groups[kept], places[kept]
 
-    def _edits(self, columns: np.ndarray, group: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The fewest edits from each group to some part of the text around its place, or fewer: edits_inside for many at once."""
-        slack, edits, one = self.limit[group] + 1, self.length[group], np.uint64(1)
-        best, row, at = edits.copy(), group * 64, place - slack
+    def _near_enough(self, columns: np.ndarray, group: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Indexes of the groups that some part of the text around their place equals within their limits: edits_inside for many at once."""
+        limit, edits, one = self.limit[group], self.length[group], np.uint64(1)
+        best, row, at, index = edits.copy(), group * 64, place - limit - 1, np.arange(len(group))
         # items end at the highest bit; the bits below them match everything
         up, down = ~np.uint64(0) << (64 - edits).astype(np.uint64), np.zeros(len(group), np.uint64)
-        for _ in range(int((edits + 3 * slack).max())):
+        # the piece that was met is one place off at most, and what lies before and behind it as many as there are edits
+        for left in range(int((edits + 2 * limit + 2).max(initial=0)), 0, -1):
+            if left in CHECKED:  # a place takes off one edit at most
+                hope = np.flatnonzero(np.minimum(best, edits - left) <= limit)
+                limit, edits, best, row, at, index, up, down = (x[hope] for x in (limit, edits, best, row, at, index, up, down))
             equal = self.masks.take(row + columns.take(at, mode="clip"), mode="clip")
             at += 1
             vertical = equal | down
@@ -157,7 +164,7 @@ class _Pieces:
             more <<= one
             less <<= one
             up, down = less | ~(vertical | more), more & vertical
-        return best
+        return index[best <= limit]
 
 
 class LeakIndex:
