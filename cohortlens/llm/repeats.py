@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ANCHOR = 16
@@ -108,6 +108,24 @@ class _Group:
         return runs
 
 
+def _packed(length: int, buckets: int):
+    """The anchors of a batch of documents, those of one bucket in one row; bucket and anchor together have the anchor's 48 bits."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(anchors(data.as_py(), length)[2]) for data in batch["data"]]
+            anchor = np.concatenate([np.empty(0, np.int64), *found])
+            doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
+            bucket = (anchor >> 32) * buckets >> 16
+            order = np.argsort(bucket, kind="stable")
+            filled, first = np.unique(bucket[order], return_index=True)
+            offsets = pa.array(np.append(first, len(anchor)), pa.int32())
+            columns = [pa.array(anchor[order].astype(np.int32)), pa.array(doc_id[order])]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *(pa.ListArray.from_arrays(offsets, c) for c in columns)], ["bucket", "anchor", "doc_id"])
+
+    return pack
+
+
 def _surroundings(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,15 +191,13 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", data.alias("data"), F.xxhash64(data).alias("digest"))
 
-    @F.pandas_udf("array<long>")
-    def held(data: pd.Series) -> pd.Series:
-        return data.map(lambda text: np.unique(anchors(text, length)[2]))
-
-    places = texts.where("doc_id is not null").select("doc_id", F.explode(held("data")).alias("anchor")).repartition("anchor")
-    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor")
-    low = F.col("anchor").bitwiseAND(0xFFFFFFFF)
-    low = F.when(low < 1 << 31, low).otherwise(low - (1 << 32)).cast("int")
-    wanted = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(low).alias("anchors"))
+    # several buckets for each partition, so that partitions fill evenly
+    buckets = min(1 << 16, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = texts.where("doc_id is not null").select("doc_id", "data").mapInArrow(_packed(length, buckets), "bucket int, anchor array<int>, doc_id array<long>")
+    places = packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip("anchor", "doc_id")))
+    same = Window.partitionBy("bucket", "anchor")
+    shared = places.select("*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first < last")
+    wanted = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     sizes = texts.where("doc_id is not null").select("doc_id", "digest", F.octet_length("data").cast("long").alias("stop"))
     sizes = sizes.join(sizes.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
     copied = (F.col("doc_id") > F.col("first")) & (F.col("stop") >= length)
