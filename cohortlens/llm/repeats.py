@@ -15,11 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ANCHOR = 16
 BLOCK = 1 << 20
+SPANS = ["doc_id", "digest", "start", "stop"]
 ANY = 0  # in place of a text's digest where its doc_id has no other text
 
 
@@ -154,18 +156,46 @@ def _surroundings(length: int):
     return cut
 
 
+def _uniform(batch: pa.RecordBatch) -> np.ndarray:
+    """Rows of anchors whose surroundings are all equal. Not those of the first and last anchor, which other batches may have, too."""
+    anchor, around = batch["anchor"].to_numpy(), batch["around"]
+    same = anchor[1:] == anchor[:-1]
+    group = np.append(0, np.cumsum(~same))
+    uniform = np.ones(group[-1] + 1, bool)
+    uniform[group[1:][same & ~pc.equal(around[1:], around[:-1]).to_numpy(zero_copy_only=False)]] = False
+    uniform[[0, -1]] = False
+    return uniform[group]
+
+
+def _whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spans of whole surroundings in rows where each anchor's are all equal: an earlier document has them unless it is the first."""
+    anchor, doc_id = batch["anchor"].to_numpy(), batch["doc_id"].to_numpy()
+    opens = np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)]
+    first = doc_id[opens][np.cumsum(opens) - 1]
+    later = batch.filter(pa.array(doc_id > first))
+    parents = pc.list_parent_indices(later["more"]).to_numpy()
+    row = np.concatenate([np.arange(len(later)), parents])
+    start = np.concatenate([later["place"].to_numpy(), pc.list_flatten(later["more"]).to_numpy()])
+    stop = start + pc.binary_length(later["around"]).to_numpy()[row]
+    return pa.RecordBatch.from_arrays([later["doc_id"].take(pa.array(row)), later["digest"].take(pa.array(row)), pa.array(start, pa.int64()), pa.array(stop, pa.int64())], SPANS)
+
+
 def _repeated(length: int):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, group = None, None
         for batch in batches:
-            out = []
+            if not len(batch):
+                continue
+            uniform = _uniform(batch)
+            yield _whole(batch.filter(pa.array(uniform)))
+            batch, out = batch.filter(pa.array(~uniform)), []
             for doc_id, digest, anchor, place, more, around in zip(*(column.to_pylist() for column in batch.columns)):
                 if anchor != current:
                     current, group = anchor, _Group(length)
                 for start, stop in group.repeated(around, doc_id):
                     out += [(doc_id, digest, at + start, at + stop + length - 1) for at in (place, *(more or ()))]
             columns = zip(*out) if out else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "digest", "start", "stop"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], SPANS)
 
     return judge
 
