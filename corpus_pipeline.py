@@ -34,11 +34,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates; those without an id or words stay."""
-    found = near_duplicates(docs)
-    worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.where(worded).join(dropped, "doc_id", "left_anti").select(docs.columns).union(docs.where(~worded))
+    """The first row of each group of near-duplicates, whatever the ids; texts without words all stay.
+
+    Rows are numbered as they are read, so docs must come from files or another source that gives them in the same order again."""
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    worded = F.coalesce("row.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    found = near_duplicates(rows.where(worded).select(F.col("number").alias("doc_id"), "row.text"))
+    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +51,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix takes, with the number of times it uses each."""
+    """Documents that the mix takes, with the number of times it uses each in a new column, `uses` if that name is free."""
     mixed, _ = mix_by_source(docs)
-    return mixed.where("taken > 0").select("row.*", (F.col("taken") / F.col("size")).cast("int").alias("uses"))
+    name, taken = "uses", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return mixed.where("taken > 0").select("row.*", (F.col("taken") / F.col("size")).cast("int").alias(name))
 
 
 STAGES = [
