@@ -63,6 +63,19 @@ def classify_tables(columns: DataFrame) -> DataFrame:
     return flags.select("table", family.alias("family"))
 
 
+def bind_closest_roles(columns: DataFrame, roles=ROLE_TOKENS) -> DataFrame:
+    """(table, role, column) where each column serves one role only: the one with the most tokens that its name holds.
+
+    So a `FirstReferralDate` is a referral date and no first contact. Of several columns a role takes the first in source order; roles
+    without a column have no row.
+    """
+    wanted = F.array(*(F.struct(F.lit(i).alias("number"), F.lit(role).alias("role"), F.array(*map(F.lit, tokens)).alias("tokens")) for i, (role, tokens) in enumerate(roles)))
+    name = F.lower("column")
+    fitting = F.filter(wanted, lambda role: F.forall(role["tokens"], lambda token: name.contains(token)))
+    ranked = F.transform(fitting, lambda role: F.struct((-F.size(role["tokens"])).alias("few"), role["number"].alias("number"), role["role"].alias("role")))
+    return columns.select("table", "position", "column", F.array_min(ranked)["role"].alias("role")).where("role is not null").groupBy("table", "role").agg(F.min_by("column", "position").alias("column"))
+
+
 def bind_roles(columns: DataFrame, roles=ROLE_TOKENS) -> DataFrame:
     """Column playing each role per table: first in source order holding every token; null if none."""
     role_structs = F.array(*[

@@ -143,6 +143,14 @@ class ExtractSet:
         bound = R.bind_roles(self.schema_columns(), (*ROLE_TOKENS, ("load_order", LOAD_ORDER_TOKENS)))
         return {(r["table"], r["role"]): r["column"] for r in bound.collect()}
 
+    @cached_property
+    def closest_roles(self) -> dict[str, dict[str, str | None]]:
+        """Column per table and role, no column in two roles."""
+        out = {t: dict.fromkeys(role for role, _ in ROLE_TOKENS) for t in self.tables}
+        for r in R.bind_closest_roles(self.schema_columns()).collect():
+            out[r["table"]][r["role"]] = r["column"]
+        return out
+
     def role(self, table: str, role: str) -> str | None:
         return self.roles[table, role]
 

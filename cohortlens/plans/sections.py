@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import dates as D
-from cohortlens.functions.names import ID_TOKENS, INPATIENT_EXACT_NAMES, ROLE_TOKENS, has_any
+from cohortlens.functions.names import ID_TOKENS, INPATIENT_EXACT_NAMES, has_any
 from cohortlens.functions.stats import INTERVAL_STAT_COLUMNS, STAT_COLUMNS
 from cohortlens.operators import burden as B
 from cohortlens.operators import catalog as C
@@ -121,18 +121,6 @@ class Profiler:
     def family(self, t: str) -> str:
         return self.x.families[t]
 
-    def distinct_roles(self, t: str) -> dict[str, str | None]:
-        """Role binding where a column bound to one role is not bound again."""
-        cols = self.x.tables[t].columns
-        used: set[str] = set()
-        out: dict[str, str | None] = {}
-        for role, tokens in ROLE_TOKENS:
-            hit = next((c for c in cols if c not in used and all(k in c.lower() for k in tokens)), None)
-            out[role] = hit
-            if hit:
-                used.add(hit)
-        return out
-
     def exact_column(self, t: str, lower_name: str) -> str | None:
         return next((c for c in self.x.tables[t].columns if c.lower() == lower_name), None)
 
@@ -232,7 +220,7 @@ class Profiler:
         for t in self.tables:
             fam, pk = self.family(t), self.x.patient_keys.get(t)
             if fam == "pathway" and pk:
-                ref = self.distinct_roles(t)["referral_id"]
+                ref = self.x.closest_roles[t]["referral_id"]
                 out.append(("referrals_or_rows_per_patient",
                             lambda t=t, pk=pk, ref=ref: B.per_entity_counts(t, self.x.view(t), pk, ref, "referrals_or_rows_per_patient", "patient")))
             if fam == "ed" and pk:
@@ -275,7 +263,7 @@ class Profiler:
         for t in self.tables:
             fam, pk = self.family(t), self.x.patient_keys.get(t)
             types = self.x.types(t)
-            roles = self.distinct_roles(t)
+            roles = self.x.closest_roles[t]
             if fam == "pathway":
                 view = self.x.view(t)
                 inst = {r: D.as_instant(F.col(f"`{roles[r]}`"), types[roles[r]]) for r in ("referral_date", "first_contact", "last_contact") if roles[r]}
@@ -324,7 +312,7 @@ class Profiler:
         for t in self.tables:
             fam = self.family(t)
             types = self.x.types(t)
-            roles = self.distinct_roles(t)
+            roles = self.x.closest_roles[t]
 
             def inst(role):
                 c = roles[role]

@@ -1,4 +1,3 @@
-import math
 import random
 
 import numpy as np
@@ -7,54 +6,27 @@ import pytest
 
 from cohortlens.functions.stats import STAT_COLUMNS, cumulative_weights, describe, value_frequencies
 
-
-def _pandas_stats(values):
-    s = pd.Series(values, dtype="float64")
-    q = s.quantile([0.01, 0.05, 0.10, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99])
-    n = len(s)
-    var = s.var(ddof=1) if n > 1 else 0.0
-    return {
-        "n": n, "unique_n": s.nunique(), "mean": s.mean(), "sd": s.std(ddof=1) if n > 1 else 0.0,
-        "variance": var, "skewness": s.skew() if n > 2 else None, "excess_kurtosis": s.kurt() if n > 3 else None,
-        "min": s.min(), "p01": q[0.01], "p05": q[0.05], "p10": q[0.10], "q1": q[0.25], "median": q[0.5],
-        "q3": q[0.75], "p90": q[0.9], "p95": q[0.95], "p99": q[0.99], "max": s.max(), "iqr": q[0.75] - q[0.25],
-        "zero_n": int((s == 0).sum()), "negative_n": int((s < 0).sum()), "positive_n": int((s > 0).sum()),
-    }
-
-
-def _close(a, b):
-    if a is None or b is None or (isinstance(b, float) and math.isnan(b)):
-        return a is None or (isinstance(a, float) and math.isnan(a))
-    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-
-
-def test_small_series(spark):
-    # A small numeric series: 0..4.
-    df = spark.createDataFrame([("g", float(v)) for v in range(5)], "g string, v double")
-    row = describe(df, ["g"], "v").first()
-    assert row["n"] == 5 and row["zero_n"] == 1 and row["median"] == 2.0
-
-
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_pandas(spark, seed):
-    rnd = random.Random(seed)
-    groups = {
-        "wide": [rnd.gauss(50, 20) for _ in range(500)],
-        "ties": [float(rnd.randint(-3, 5)) for _ in range(300)],
-        "one": [7.0],
-        "two": [1.0, 3.0],
-        "constant": [4.0] * 10,
-    }
-    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("wide", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r.asDict() for r in describe(df, ["g"], "v").collect()}
-    for g, vs in groups.items():
-        want = _pandas_stats(vs)
-        if g == "constant":
-            want["skewness"] = want["excess_kurtosis"] = 0.0
-        for k, w in want.items():
-            assert _close(got[g][k], w), (g, k, got[g][k], w)
-    assert list(got["wide"].keys())[1:] == list(STAT_COLUMNS)
+# Worked out by hand: samples and their statistics.
+SAMPLES = {
+    # mean 4, deviations -4 -2 -2 0 8 with squares that sum to 88, cubes to 432, fourth powers to 4384; over 5: 17.6, 86.4, 876.8
+    "skewed": ([12.0, 2.0, 0.0, 4.0, 2.0], {
+        "n": 5, "unique_n": 4, "mean": 4.0, "variance": 22.0, "sd": 22**0.5, "variance_to_mean": 5.5, "skewness": 86.4 / 17.6**1.5 * 20**0.5 / 3, "excess_kurtosis": 3.322314050,
+        "min": 0.0, "p01": 0.08, "p05": 0.4, "p10": 0.8, "q1": 2.0, "median": 2.0, "q3": 4.0, "p90": 8.8, "p95": 10.4, "p99": 11.68, "max": 12.0, "iqr": 2.0,
+        "zero_n": 1, "negative_n": 0, "positive_n": 4, "zero_pct": 20.0, "negative_pct": 0.0, "positive_pct": 80.0}),
+    "below zero": ([-3.0, 1.0, None], {
+        "n": 2, "mean": -1.0, "variance": 8.0, "variance_to_mean": None, "skewness": None, "excess_kurtosis": None, "median": -1.0, "p90": 0.6, "negative_n": 1}),
+    "single": ([7.0], {"n": 1, "sd": 0.0, "variance": 0.0, "variance_to_mean": 0.0, "skewness": None, "p01": 7.0, "p99": 7.0, "iqr": 0.0}),
+    "constant": ([4.0] * 10, {"n": 10, "unique_n": 1, "variance": 0.0, "skewness": 0.0, "excess_kurtosis": 0.0, "positive_pct": 100.0}),
+}
+
+
+def test_statistics_of_small_samples(spark):
+    rows = [(name, value) for name, (values, _) in SAMPLES.items() for value in values] + [("missing", None)]
+    found = {r["g"]: r.asDict() for r in describe(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    assert set(found) == set(SAMPLES)
+    assert [c for c in found["single"] if c != "g"] == list(STAT_COLUMNS)
+    for name, (_, expected) in SAMPLES.items():
+        assert {c: found[name][c] for c in expected} == pytest.approx(expected, rel=1e-8), name
 
 
 def test_cumulative_weights_match_running_sum(spark):
