@@ -28,6 +28,7 @@ class LeakParams:
 
 
 LONGEST_PIECE, FILTER_BITS = 9, 20
+COLUMNS = 32  # kinds of characters that alignments of pieces tell apart, enough for small letters
 TOGETHER = 1 << 13  # alignments made at a time
 CHECKED = (8, 4)  # numbers of places left at which hopeless alignments are given up
 FACTORS = np.random.default_rng(7).integers(1 << 31, 1 << 32, LONGEST_PIECE, np.uint32) | np.uint32(1)
@@ -42,15 +43,17 @@ def _codes(folded: str) -> np.ndarray:
 
 
 def _keys(codes: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Keys of the `size` characters from each place on, without the first of them, then without the second, and so on."""
+    """Keys of the `size` characters from each place on, without the first of them, then without the second, and so on.
+
+    All are given in the same array."""
     count = max(0, len(codes) - size + 1)
     keys = np.zeros(count, np.uint32)
     for i in range(1, size):
         keys += codes[i : i + count] * FACTORS[i - 1]
     yield keys
-    steps = codes[:-1] - codes[1:]
+    steps, step = codes[:-1] - codes[1:], np.empty_like(keys)
     for i in range(size - 1):
-        keys = keys + steps[i : i + count] * FACTORS[i]
+        keys += np.multiply(steps[i : i + count], FACTORS[i], out=step)
         yield keys
 
 
@@ -86,8 +89,8 @@ class _Pieces:
         def add(n: int, codes: np.ndarray, part: np.ndarray, wider: int) -> int:
             low, chars = int(part[0]) * size, len(part) * size
             bits = np.uint64(1) << np.arange(64 - chars, 64, dtype=np.uint64)
-            mask = np.full(64, (1 << 64 - chars) - 1, np.uint64)  # characters that share a column only make this alignment more lenient
-            np.bitwise_or.at(mask, codes[low : low + chars] & 63, bits)
+            mask = np.full(COLUMNS, (1 << 64 - chars) - 1, np.uint64)  # characters that share a column only make this alignment more lenient
+            np.bitwise_or.at(mask, codes[low : low + chars] & COLUMNS - 1, bits)
             masks.append(mask)
             for values, value in ((self.owner, n), (self.start, low), (self.length, chars), (self.limit, 2 * len(part) - 1), (self.wider, wider)):
                 values.append(value)
@@ -96,7 +99,7 @@ class _Pieces:
         for n, text in texts.items():
             codes = _codes(text)
             count = len(text) // size
-            left_out = [k[: count * size : size] for k in _keys(codes, size)]
+            left_out = [k[: count * size : size].copy() for k in _keys(codes, size)]
             for part in np.array_split(np.arange(count), max(1, count // 4)):
                 wider = add(n, codes, part, -1)
                 for few in np.array_split(part, max(1, len(part) // 2)):
@@ -116,7 +119,7 @@ class _Pieces:
 
     def near(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Items and the places, to within their edits, where they may start in codes."""
-        columns = (codes & 63).astype(np.int64)
+        columns = (codes & COLUMNS - 1).astype(np.int64)
         for low in range(0, len(codes), 1 << 16):
             met = []
             for keys in _keys(codes[low : low + (1 << 16) + self.size - 1], self.size):
@@ -146,7 +149,7 @@ class _Pieces:
     def _near_enough(self, columns: np.ndarray, group: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Indexes of the groups that some part of the text around their place equals within their limits: edits_inside for many at once."""
         limit, edits, one = self.limit[group], self.length[group], np.uint64(1)
-        best, row, at, index = edits.copy(), group * 64, place - limit - 1, np.arange(len(group))
+        best, row, at, index = edits.copy(), group * COLUMNS, place - limit - 1, np.arange(len(group))
         # items end at the highest bit; the bits below them match everything
         up, down = ~np.uint64(0) << (64 - edits).astype(np.uint64), np.zeros(len(group), np.uint64)
         # the piece that was met is one place off at most, and what lies before and behind it as many as there are edits
