@@ -26,7 +26,8 @@ def test_statistics_of_small_samples(spark):
     assert set(found) == set(SAMPLES)
     assert [c for c in found["single"] if c != "g"] == list(STAT_COLUMNS)
     for name, (_, expected) in SAMPLES.items():
-        assert {c: found[name][c] for c in expected} == pytest.approx(expected, rel=1e-8), name
+        for column, value in expected.items():
+            assert found[name][column] == (value if value is None else pytest.approx(value, rel=1e-8)), (name, column)
 
 
 def test_cumulative_weights_match_running_sum(spark):
