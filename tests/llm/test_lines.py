@@ -7,7 +7,7 @@ from collections import defaultdict
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cohortlens.llm.lines import _shared, line_bitmaps, without_shared_lines
+from cohortlens.llm.lines import _lower_ascii, _shared, line_bitmaps, without_shared_lines
 
 WHITE = " \t\n\x0b\f\r"
 
@@ -63,3 +63,9 @@ def test_large_ids_beside_a_null_id(corpus):
     rows = [(2**60 + n, "shared\nown") for n in range(12)] + [(None, "shared\nown"), (0, "shared\nown")]
     found = without_shared_lines(corpus(rows), 14)
     assert [(r["n_lines"], r["n_dropped"]) for r in found.collect()] == [(2, 2)] * 14
+
+
+def test_only_ascii_letters_are_lower_cased_and_without_looking_up_each_character(spark):
+    df = spark.createDataFrame([("ÀÉ İAZ[@`{ ÜñB\n",), (None,), ("",)], "text string").select(_lower_ascii("text").alias("low"))
+    assert [r["low"] for r in df.collect()] == ["ÀÉ İaz[@`{ Üñb\n", None, ""]
+    assert "translate(" not in df._jdf.queryExecution().toString()
