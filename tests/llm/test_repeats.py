@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cohortlens.llm import repeats
 from cohortlens.llm.repeats import without_repeats
@@ -48,3 +49,13 @@ def test_long_texts_have_the_same_anchors_in_every_block(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 64)
     assert len(whole) == len(text) - 39
     assert of_each_start() == whole
+
+
+def test_anchors_of_one_bucket_meet_across_batches():
+    def packed(bucket, anchor, doc_id):
+        return pa.RecordBatch.from_pydict({"bucket": [bucket], "anchor": [anchor], "doc_id": [doc_id]}, pa.schema({"bucket": pa.int32(), "anchor": pa.list_(pa.int32()), "doc_id": pa.list_(pa.int64())}))
+
+    batches = [packed(0, [1, 2, 4, 4], [1, 1, 1, 1]), packed(0, [2, 3, -5], [2, 2, 2]), packed(0, [-5, 2], [3, 3]), packed(1, [1, 3], [3, 1])]
+    found = [(row["doc_id"], sorted(row["anchors"])) for batch in repeats._shared(iter(batches)) for row in batch.to_pylist()]
+    assert found == [(1, [2]), (2, [-5, 2]), (3, [-5, 2])]
+    assert list(repeats._shared(iter([]))) == []
