@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from cohortlens.operators.intake import text_field_profile
 from cohortlens.sources.csv_text import csv_records, read_csv_text
 from cohortlens.sources.extracts import read_extract
 
@@ -57,3 +58,17 @@ def test_one_column_and_header_alone(spark, tmp_path):
     header.write_text("a,b\n")
     assert [r[0] for r in read_csv_text(spark, str(one)).collect()] == ["1", None, "2"]
     assert (read_csv_text(spark, str(header)).columns, read_csv_text(spark, str(header)).collect()) == (["a", "b"], [])
+
+
+def test_column_names_with_line_breaks(spark, tmp_path):
+    path = tmp_path / "names.csv"
+    path.write_text('"free\ntext",n\na,1\n')
+    assert read_csv_text(spark, str(path)).columns == ["free\ntext", "n"]
+
+
+def test_fields_are_counted_without_sorting_them(spark):
+    long = "7" * 65
+    values = spark.createDataFrame([("1", long), ("1", long), ("2.5", "8"), (None, None)], "a string, b string")
+    found = text_field_profile("t", values, ["b"])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[1:] for r in found.orderBy("column").collect()] == [("a", 4, 1, 2, True, None), ("b", 4, 1, 2, False, 131)]
