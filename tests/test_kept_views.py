@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.catalog import table_column_statistics
 from cohortlens.operators.marginals import view_column_counts
-from cohortlens.operators.overlap import labelled_values
+from cohortlens.operators.overlap import labelled_values, overlap_counts
 from cohortlens.plans.context import ExtractSet
 from cohortlens.plans.sections import Profiler
 
@@ -50,3 +50,12 @@ def test_a_share_of_the_values_never_counts_too_many(spark):
     for share in (2, 3, 1000):
         row = view_column_counts("t", df, {"v": share}).first()
         assert (row["rows"], row["non_missing_n"]) == (4, 3) and 1 <= row["unique_n"] <= 3
+
+
+def test_values_are_combined_before_their_columns_are_listed(spark):
+    columns = {"left": ["VisitId"], "right": ["VisitId", "Ward"]}
+    tables = dict.fromkeys(columns, _visits(spark, 10))
+    found = overlap_counts(spark, labelled_values(tables, columns), columns)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "lambda" in line]
+    assert {(r["right_column"], r["left_n"], r["right_n"], r["overlap_n"]) for r in found.collect()} == {("VisitId", 10, 10, 10), ("Ward", 10, 3, 3)}
