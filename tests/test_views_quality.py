@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import quality as Q
@@ -67,3 +68,16 @@ def test_previous_in_order_matches_pandas_with_hot_entity(spark):
     assert len(have) == len(want) == len(rows) - 38
     assert [(a, b) for a, b, _ in have] == [(a, b) for a, b, _ in want]
     assert all(pd.Timestamp(x[2]) == pd.Timestamp(y[2]) for x, y in zip(have, want))
+
+
+@pytest.mark.parametrize("word_bits", [V.WORD_BITS, 1])
+def test_only_rows_that_may_repeat_are_aggregated(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(V, "WORD_BITS", word_bits)
+    rows = [(i, "x") for i in range(20)] + [(3, "x"), (4, "y"), (None, "x"), (None, "x"), (30, None), (30, None)]
+    df = spark.createDataFrame(rows, "k int, `a.b` string")
+    once, others = (sorted((tuple(r) for r in part.collect()), key=str) for part in V.apart(df, df.columns))
+    assert sorted(once + others, key=str) == sorted(rows, key=str)
+    assert {r for r in rows if rows.count(r) > 1} <= set(others) and not set(once) & set(others)
+    assert word_bits == 1 or len(others) == 6
+    assert sorted((tuple(r) for r in V.drop_duplicate_rows(df).collect()), key=str) == sorted(set(rows), key=str)
+    assert V.first_per_key(df, "k", ["a.b"]).count() == 22
