@@ -56,6 +56,15 @@ def test_anchors_of_one_bucket_meet_across_batches():
         return pa.RecordBatch.from_pydict({"bucket": [bucket], "anchor": [anchor], "doc_id": [doc_id]}, pa.schema({"bucket": pa.int32(), "anchor": pa.list_(pa.int32()), "doc_id": pa.list_(pa.int64())}))
 
     batches = [packed(0, [1, 2, 4, 4], [1, 1, 1, 1]), packed(0, [2, 3, -5], [2, 2, 2]), packed(0, [-5, 2], [3, 3]), packed(1, [1, 3], [3, 1])]
-    found = [(row["doc_id"], sorted(row["anchors"])) for batch in repeats._shared(iter(batches)) for row in batch.to_pylist()]
+    found = [(row["doc_id"], sorted(row["anchors"])) for batch in repeats._by_document(repeats._shared(1)(iter(batches))) for row in batch.to_pylist()]
     assert found == [(1, [2]), (2, [-5, 2]), (3, [-5, 2])]
-    assert list(repeats._shared(iter([]))) == []
+    assert list(repeats._by_document(repeats._shared(1)(iter([])))) == []
+
+
+def test_shared_anchors_of_many_documents_travel_in_few_rows(monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 100)
+    docs = np.arange(1000)
+    batches = [repeats._rows(np.full(1000, bucket, np.int32), "bucket", {"anchor": np.full(1000, 7, np.int32), "doc_id": docs}) for bucket in range(20)]
+    rows = [row for batch in repeats._shared(4)(iter(batches)) for row in batch.to_pylist()]
+    assert len(rows) == 20 * 4
+    assert sorted(doc_id for row in rows for doc_id in row["doc_id"]) == sorted([*range(1000)] * 20)
